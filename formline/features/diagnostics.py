@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formline.features.encoding import league_means
 from formline.features.form import ALL_EARLIER, FORM_GAMES, earlier_mean, with_history
-from formline.features.matrix import train_and_test, with_split
+from formline.features.matrix import as_vector, train_and_test, with_split
 from formline.functions.games import is_played, kicks_off_by, margin, venue
 from formline.functions.numbers import clip, root_mean_square, share, varies
 from formline.matches.cleaning import GAME_ORDER
@@ -63,7 +63,7 @@ def form_window_accuracy(clean: DataFrame, windows: Sequence[int] = CANDIDATE_WI
         return {"pairs": F.count(error), "mae": F.avg(F.abs(error)), "rmse": root_mean_square(error)}
 
     misses = unpivot_each(history.dropna(subset="kickoff_at"), [], "statistic", STATISTICS, errors)
-    every_statistic = name_list(clean.sparkSession, "statistic", STATISTICS)
+    every_statistic = name_list(clean.sparkSession, STATISTICS, "statistic")
     listed = misses.unionByName(every_statistic, allowMissingColumns=True)
     return summarise_each(listed, ["statistic"], "window_rows", lengths, measures)
 
@@ -92,24 +92,27 @@ def feature_correlations(rows: DataFrame, cutoff: datetime) -> DataFrame:
     A gap in one predictor leaves the others' rows alone. Constant columns give null.
     """
     train, _ = train_and_test(rows, cutoff)
-    values = train.unpivot(list(STATISTICS), list(PREDICTORS), "predictor", "value")
-    every_predictor = name_list(rows.sparkSession, "predictor", PREDICTORS)
-    listed = values.dropna(subset="value").unionByName(every_predictor, allowMissingColumns=True)
-
-    def measures(name: str) -> dict[str, Column]:
-        pearson = F.try_divide(F.covar_pop("value", name), F.stddev_pop("value") * F.stddev_pop(name))
-        return {
-            "pairs": F.count("value"),
-            "correlation": F.when(varies("value") & varies(name), clip(pearson, -1.0, 1.0)),
-        }
-
-    return summarise_each(listed, ["predictor"], "statistic", STATISTICS, measures)
+    vectors = train.select(as_vector(PREDICTORS).alias("xs"), as_vector(STATISTICS).alias("ys"))
+    # Each task folds its rows straight into 540 running sums, so only those are shuffled.
+    values = vectors.select(F.posexplode("xs").alias("x_at", "x"), "ys").dropna(subset="x")
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    measured = (
+        values.select("x_at", "x", F.posexplode("ys").alias("y_at", "y"))
+        .groupBy("x_at", "y_at")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.when(varies("x") & varies("y"), clip(pearson, -1.0, 1.0)).alias("correlation"),
+        )
+    )
+    listed = name_list(rows.sparkSession, PREDICTORS).toDF("x_at", "predictor")
+    listed = listed.select("*", F.posexplode(F.lit(list(STATISTICS))).alias("y_at", "statistic"))
+    return listed.join(measured, ["x_at", "y_at"], "left").drop("x_at", "y_at").fillna(0, "pairs")
 
 
 def feature_drift(rows: DataFrame, cutoff: datetime) -> DataFrame:
     """Each predictor's gaps, mean and spread in training and test rows, and the shift between."""
     values = with_split(rows, cutoff).unpivot("split", list(PREDICTORS), "predictor", "value")
-    every_predictor = name_list(rows.sparkSession, "predictor", PREDICTORS)
+    every_predictor = name_list(rows.sparkSession, PREDICTORS, "predictor")
     profiles = (
         values.unionByName(every_predictor, allowMissingColumns=True)
         .groupBy("predictor")

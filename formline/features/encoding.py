@@ -16,7 +16,6 @@ from formline.operators.keyed import lookup
 from formline.operators.ranking import category_codes
 from formline.schemas import STATISTICS
 from formline.session import concurrently
-from formline.sources.workspace import materialize
 
 # Each coded predictor and the text column behind it.
 CATEGORIES = {"home_away_code": "home_away", "opp_code": "opponent_key"}
@@ -45,11 +44,7 @@ def league_mean_values(
 
 def code_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """For each coded predictor, the (value, code) rows of all values in the table."""
-
-    def build(column: str) -> DataFrame:
-        return materialize(category_codes(clean, column))
-
-    builds = [partial(build, column) for column in CATEGORIES.values()]
+    builds = [partial(category_codes, clean, column) for column in CATEGORIES.values()]
     return dict(zip(CATEGORIES, concurrently(clean.sparkSession, builds), strict=True))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.games import kicks_off_by
-from formline.operators.frames import drop_unlabelled, has_all, time_split
+from formline.operators.frames import drop_unlabelled, has_all, name_list, time_split
 from formline.schemas import PREDICTORS, STATISTICS
 from formline.sources.tables import write_dataset
 
@@ -27,15 +27,15 @@ def with_split(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return rows.withColumn("split", split).dropna(subset="split")
 
 
-def training_matrix(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    """Training and test rows with predictors and targets as arrays in model order."""
+def as_vector(columns: Sequence[str]) -> Column:
+    """The columns as one array of doubles, in which missing values stay null."""
+    return F.array(*[F.col(name).cast("double") for name in columns])
 
-    def vector(names: Sequence[str]) -> Column:
-        return F.array(*names).cast("array<double>")
 
-    return with_split(rows, cutoff).select(
-        "row_id", "split", vector(PREDICTORS).alias("predictors"), vector(STATISTICS).alias("targets")
-    )
+def training_matrix(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    """Training and test rows with predictors and targets as arrays in model order."""
+    vectors = [as_vector(PREDICTORS).alias("predictors"), as_vector(STATISTICS).alias("targets")]
+    return with_split(rows, cutoff).select("row_id", "split", *vectors)
 
 
 def write_training_matrix(rows: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
@@ -44,8 +44,6 @@ def write_training_matrix(rows: DataFrame, cutoff: datetime, folder: str) -> Dat
     `matrix/split=train` and `matrix/split=test` hold the rows. `predictors` and `targets` name
     the elements of the two arrays by `position`, from 0.
     """
-    one_row = rows.sparkSession.range(0, 1, 1, 1)
     for dataset, names in {"predictors": PREDICTORS, "targets": STATISTICS}.items():
-        legend = one_row.select(F.posexplode(F.lit(list(names))).alias("position", "name"))
-        write_dataset(legend, folder, dataset)
+        write_dataset(name_list(rows.sparkSession, names), folder, dataset)
     return write_dataset(training_matrix(rows, cutoff), folder, "matrix", partition_by=["split"])

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from formline.forecasts.table import FIXTURE, tidy_forecasts
 from formline.functions.dates import local_midnight
 from formline.functions.games import margin
-from formline.matches.cleaning import played_games
+from formline.matches.cleaning import TEAM_SEASON, played_games
 from formline.matches.teams import canonical_key, display_name
 from formline.operators.keyed import dedup_keep_last, lookup
 from formline.operators.ranking import leaderboard
 
-_TEAM_SEASON = ("season", "team_key")
-
 
 def projected_standings(forecasts: DataFrame, clean: DataFrame, teams: DataFrame) -> DataFrame:
     """Wins up to the cutoff of a season's newest run plus that run's predicted wins, ranked."""
@@ -25,7 +23,7 @@ def projected_standings(forecasts: DataFrame, clean: DataFrame, teams: DataFrame
     fixtures = dedup_keep_last(calls, ["season", *FIXTURE], ["forecast_id"])
     to_come = (
         canonical_key(fixtures, "team", teams, "team_key")
-        .groupBy(*_TEAM_SEASON)
+        .groupBy(*TEAM_SEASON)
         .agg(F.count("*").alias("games_left"), F.sum("pred_win").alias("pred_wins"))
     )
 
@@ -33,13 +31,13 @@ def projected_standings(forecasts: DataFrame, clean: DataFrame, teams: DataFrame
     earned = (
         lookup(played_games(clean, ["season"]), cutoffs, ["season"], "inner")
         .where(F.col("kickoff_at") <= F.col("cutoff"))
-        .groupBy(*_TEAM_SEASON)
+        .groupBy(*TEAM_SEASON)
         .agg(F.count("*").alias("games_played"), F.count_if(margin() > 0).alias("wins"))
     )
 
-    totals = lookup(to_come, earned, _TEAM_SEASON).fillna(0, ["games_played", "wins"])
+    totals = lookup(to_come, earned, TEAM_SEASON).fillna(0, ["games_played", "wins"])
     standings = display_name(totals, "team_key", teams, "team_name").select(
-        *_TEAM_SEASON,
+        *TEAM_SEASON,
         "team_name",
         "games_played",
         "wins",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formline.forecasts import charts, consistency, grading, projection, serving, table
+from formline.features.queries import features_as_of
+from formline.forecasts import baselines, charts, consistency, grading, projection, serving, table
 from formline.matches.inputs import read_clean, read_parsed, read_teams
 from formline.schemas import SCORES
 from formline.sources.tables import read_table
@@ -34,6 +35,11 @@ def win_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.win_accuracy(_graded(spark, data_dir), ["run_at"])
 
 
+def forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's skill beside backing the host or the better form: is the model worth having?"""
+    return baselines.forecast_baselines(_graded(spark, data_dir), features_as_of(spark, data_dir))
+
+
 def accuracy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How forecast quality changes with the number of weeks between run and game."""
     return grading.accuracy_by_lead_time(_graded(spark, data_dir))

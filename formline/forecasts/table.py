@@ -13,8 +13,8 @@ from formline.functions.games import result_label, win_flag
 from formline.operators.frames import null_infinities
 from formline.operators.ranking import number_rows, sort_schedule
 from formline.schemas import FORECAST_COLUMNS, FORECAST_FILE_SCHEMA, PREDICTIONS
+from formline.session import concurrently
 from formline.sources.csv_files import number_in_file_order, read_csv, write_csv
-from formline.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -74,14 +74,18 @@ def export_forecasts(forecasts: DataFrame, folder: str) -> Export:
     Only the runs in `forecasts` are replaced. A run's rows are numbered by `position`.
     """
     labelled = forecast_columns(forecasts, "forecast_id", "run_at")
-    numbered = number_rows(labelled, ["run_at"], [*PUBLISHED_ORDER, "forecast_id"])
-    rows = materialize(numbered.select("forecast_id", "run_at", "position", *FORECAST_COLUMNS))
-
+    order = [*PUBLISHED_ORDER, "forecast_id"]
     run = F.translate(F.col("run_at").cast("string"), " -:", "T")
-    ordered = rows.withColumn("run", run).orderBy("run", "position")
-    path = write_csv(ordered.select("run", *FORECAST_COLUMNS), folder, "runs", partition_by="run")
-
-    rows_per_run = rows.groupBy("run_at").agg(F.count("*").alias("exported_rows"))
+    ordered = sort_schedule(labelled.withColumn("run", run), ["run", *order])
+    path, numbered = concurrently(
+        forecasts.sparkSession,
+        [
+            lambda: write_csv(ordered.select("run", *FORECAST_COLUMNS), folder, "runs", "run"),
+            lambda: number_rows(labelled, ["run_at"], order),
+        ],
+    )
+    rows = numbered.select("forecast_id", "run_at", "position", *FORECAST_COLUMNS)
+    rows_per_run = forecasts.groupBy("run_at").agg(F.count("*").alias("exported_rows"))
     for run_at, exported_rows in rows_per_run.toLocalIterator():
         log.info("exported %d rows of the run at %s", exported_rows, run_at)
     return Export(path, rows, rows_per_run)

@@ -32,10 +32,13 @@ def to_number(text: ColumnOrName) -> Column:
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
-    """The 32-bit integer that the text spells, "7.0" included, else null."""
-    text = as_column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (value % 1 == 0), value.try_cast("int"))
+    """The 32-bit integer that the text spells, "7.0" included, else null.
+
+    The lambda also makes Spark compile the surrounding projection in small methods. Fused with
+    later operators, a whole row's parsing would be one method too long for the JVM to optimise.
+    """
+    whole = F.filter(F.array(to_number(text)), lambda value: value % 1 == 0)
+    return F.get(whole, 0).try_cast("int")
 
 
 def without_thousands_commas(text: ColumnOrName) -> Column:

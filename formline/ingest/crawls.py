@@ -15,7 +15,7 @@ from formline.operators.keyed import dedup_keep_last, lookup
 from formline.schemas import CELL_COLUMNS, SCORES
 from formline.session import concurrently
 from formline.sources.keyed_table import KeyedTable
-from formline.sources.workspace import materialize
+from formline.sources.workspace import materialize, short_lived_tables
 
 _FETCH = "page_id bigint, url string, fetched_at timestamp_ntz"
 
@@ -100,5 +100,7 @@ def ingest_new_pages(pages: DataFrame, folder: str) -> ScheduleStore:
     for crawl in sorted(pages.groupBy(day.alias("day")).agg(F.count("*").alias("size")).collect()):
         label = f"{crawl.size} fetches of {crawl.day}"
         if not store.has(label):
-            store.add(materialize(parse_schedule_fetches(pages.where(day == crawl.day))), label)
+            with short_lived_tables(pages.sparkSession):
+                fetched = pages.where(day == crawl.day)
+                store.add(materialize(parse_schedule_fetches(fetched)), label)
     return store

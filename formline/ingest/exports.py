@@ -2,49 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.columns import evaluated_once, named
+from formline.functions.columns import named
 from formline.functions.csv_text import csv_fields, csv_records
 from formline.functions.headers import column_positions, match_column_name, pick_cells
 from formline.functions.numbers import inferred_type
 from formline.functions.text import null_if_missing
+from formline.operators.frames import with_column_once
 from formline.operators.keyed import lookup
 from formline.schemas import MATCH_COLUMNS
-from formline.session import concurrently
-from formline.sources.tables import write_dataset
-
-
-@dataclass(frozen=True)
-class LoadedFiles:
-    """The two datasets that `load_match_files` writes."""
+from formline.sources.tables import Screened, write_screened
 
-    accepted: DataFrame
-    quarantined: DataFrame
 
+def load_match_files(files: DataFrame, folder: str) -> Screened:
+    """Load every file by its own header into the match columns, as text, in `<folder>/records`.
 
-def load_match_files(files: DataFrame, folder: str) -> LoadedFiles:
-    """Load every file by its own header into the match columns, as text.
-
-    Writes `<folder>/records`. Records with more fields than their header cannot be aligned, and
-    go to `<folder>/quarantine` with their raw text.
+    Records with more fields than their header cannot be aligned, and are quarantined with their
+    text as `raw_record`.
     """
     names = F.transform("header", lambda name: match_column_name(name))
-    layouts = _current_files(files).withColumn("names", evaluated_once(names))
+    layouts = with_column_once(_current_files(files), "names", names)
     records = _records(layouts.withColumn("positions", column_positions("names", MATCH_COLUMNS)))
     cells = pick_cells("fields", "positions", MATCH_COLUMNS)
-    accepted = records.where("fits").select(
-        "file_id", "record_idx", *named({name: null_if_missing(cell) for name, cell in cells.items()})
+    rows = records.where(F.isnotnull("raw_record")).select(
+        "file_id",
+        "record_idx",
+        *named({name: null_if_missing(cell) for name, cell in cells.items()}),
+        F.when(~F.col("fits"), F.col("raw_record")).alias("raw_record"),
     )
-    quarantined = records.where(~F.col("fits")).select("file_id", "record_idx", "record")
-    writes = [
-        lambda: write_dataset(accepted, folder, "records"),
-        lambda: write_dataset(quarantined, folder, "quarantine"),
-    ]
-    return LoadedFiles(*concurrently(files.sparkSession, writes))
+    return write_screened(rows, "raw_record", folder, "records")
 
 
 def infer_file_schemas(files: DataFrame) -> DataFrame:
@@ -70,7 +58,7 @@ def _current_files(files: DataFrame) -> DataFrame:
     """The last upload of each path, as its `header` and its further `records`."""
     last_uploads = files.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
     current = lookup(files, last_uploads.select("file_id"), ["file_id"], "semi")
-    split = current.select("file_id", evaluated_once(csv_records("body")).alias("lines"))
+    split = with_column_once(current, "lines", csv_records("body"))
     return split.where(F.array_size("lines") > 0).select(
         "file_id",
         csv_fields(F.get("lines", 0)).alias("header"),
@@ -83,6 +71,6 @@ def _records(files: DataFrame) -> DataFrame:
 
     A header-only file gives one row in which these are null.
     """
-    records = files.select("*", F.posexplode_outer("records").alias("record_idx", "record"))
-    split = records.drop("records").withColumn("fields", evaluated_once(csv_fields("record")))
+    records = files.select("*", F.posexplode_outer("records").alias("record_idx", "raw_record"))
+    split = with_column_once(records.drop("records"), "fields", csv_fields("raw_record"))
     return split.withColumn("fits", F.array_size("fields") <= F.array_size("header"))

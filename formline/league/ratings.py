@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.dates import day_of
 from formline.functions.games import margin
-from formline.league.results import TEAM_SEASON
-from formline.matches.cleaning import played_games
+from formline.matches.cleaning import TEAM_SEASON, played_games
 from formline.operators.fixed_point import solve_fixed_point
 from formline.operators.frames import union_tables
 from formline.operators.keyed import lookup

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from formline.functions.columns import named
 from formline.functions.games import is_played, margin, sides_in_key_order, venue, winner
-from formline.matches.cleaning import GAME_ORDER, kept_rows, played_games
+from formline.matches.cleaning import GAME_ORDER, TEAM_SEASON, kept_rows, played_games
 from formline.operators.keyed import lookup
 from formline.operators.sequences import scan_in_order
 from formline.schemas import SCORES
 from formline.sources.workspace import materialize
 
-TEAM_SEASON = ("season", "team_key")
-
 
 def game_results(clean: DataFrame) -> DataFrame:
     """One record per game, taken from a played row if there is one, else from the first team's."""

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.columns import evaluated_once
 from formline.functions.dates import parse_kickoff
 from formline.functions.games import game_key, is_played, outcome_label
 from formline.functions.numbers import to_whole_number
 from formline.matches.teams import with_team_keys
-from formline.operators.frames import coerce_numeric, require_columns
+from formline.operators.frames import coerce_numeric, require_columns, with_column_once
 from formline.operators.keyed import dedup_keep_last
 from formline.schemas import SCORES, STATISTICS
 
 TEAM_GAME = ("game_key", "team_key")
+TEAM_SEASON = ("season", "team_key")
 # A team's rows run in this order across seasons, with undated rows last.
 GAME_ORDER = ("kickoff_at", "row_id")
 
@@ -31,11 +31,12 @@ def with_numbers(matches: DataFrame) -> DataFrame:
 
 def with_kickoff(matches: DataFrame) -> DataFrame:
     """Add `kickoff_at` from the date, time and season texts; it is null for undated rows."""
-    return (
-        matches.withColumn("_season", to_whole_number("season"))
-        .withColumn("kickoff_at", evaluated_once(parse_kickoff("date", "time", "_season")))
-        .drop("_season")
-    )
+    seasons = matches.withColumn("_season", to_whole_number("season"))
+    return _with_kickoff_in(seasons, "_season").drop("_season")
+
+
+def _with_kickoff_in(matches: DataFrame, season: str) -> DataFrame:
+    return with_column_once(matches, "kickoff_at", parse_kickoff("date", "time", season))
 
 
 def calendar_features(df: DataFrame, moment: str = "kickoff_at") -> DataFrame:
@@ -53,7 +54,7 @@ def with_game_keys(df: DataFrame, teams: DataFrame) -> DataFrame:
 def parse_matches(matches: DataFrame) -> DataFrame:
     """Scraped rows with their numbers and kickoffs. No text makes this fail."""
     require_columns(matches, _REQUIRED, "the match table")
-    return with_numbers(with_kickoff(matches))
+    return _with_kickoff_in(with_numbers(matches), "season")
 
 
 def clean_matches(matches: DataFrame, teams: DataFrame) -> DataFrame:

@@ -29,6 +29,15 @@ def rename_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return df.toDF(*[renames.get(name, name) for name in df.columns])
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Spark moves a filter below a projection by copying the projected expression into it, so the
+    expression would run again for each filter on it. A generator keeps those filters above it.
+    """
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def coerce_numeric(df: DataFrame, columns: Iterable[str], whole: Iterable[str] = ()) -> DataFrame:
     """Read `columns` as doubles and `whole` as integers; text that is no such number is null."""
     return df.withColumns(
@@ -68,9 +77,9 @@ def union_tables(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def name_list(spark: SparkSession, label: str, names: Iterable[str]) -> DataFrame:
-    """A one-column table of names, for reports that list every name even without data."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(label))
+def name_list(spark: SparkSession, names: Iterable[str], label: str = "name") -> DataFrame:
+    """Names as rows with their `position` from 0, for outputs that list them even without data."""
+    return spark.range(0, 1, 1, 1).select(F.posexplode(F.lit(list(names))).alias("position", label))
 
 
 def _records(label: str, names: Iterable[str], measures: Measures) -> Column:

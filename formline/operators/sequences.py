@@ -12,19 +12,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from formline.functions.columns import named
 from formline.operators.frames import union_tables
 from formline.operators.keyed import nulls_last
 from formline.sources.workspace import materialize
 
-# Session setting: a group is never split into pieces of fewer rows than this.
+# Session setting: a key is not split into pieces of fewer rows than about this.
 MIN_PIECE_ROWS_SETTING = "spark.formline.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 25_000
-_SAMPLES_PER_PIECE = 64
+_SAMPLES_PER_PIECE = 256
 
 # What a row is to its piece. Rows sort by this first.
 _TOTALS, _LEAD_IN, _OWN = range(3)
@@ -35,13 +34,6 @@ _EXACT_JSON = {
 }
 
 
-def piece_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one key a task should take: half a shuffle partition's fair share."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
-    return max(smallest, math.ceil(total_rows / (2 * partitions)))
-
-
 def scan_in_order(
     df: DataFrame,
     keys: Sequence[str],
@@ -56,106 +48,109 @@ def scan_in_order(
     Args:
         df: The rows. They are written to the shared folder once, as they are read repeatedly.
         keys: What makes a sequence. With no keys, the whole table is one.
-        order: Columns that are unique within a key; ascending, nulls last.
+        order: Columns that together are unique within a key; ascending, nulls last.
         totals: For each new column, the value to sum over all earlier rows. The sum is null
             while there is no value.
         recent: Given the ordered window, returns new columns computed over it.
         reach: The greatest number of rows that `recent` looks back. It must not look ahead.
     """
     totals = totals or {}
-    rows = materialize(df)
-    groups, within, summed = list(keys), list(order), totals
-
-    cuts = _sample_cuts(rows, keys, order, max(_SAMPLES_PER_PIECE, reach))
-    if cuts:
-        rows = _with_stand_ins(_with_pieces(rows, keys, order, cuts), keys, order, totals, reach)
-        groups, within = [*keys, "_piece"], ["_role", *order]
-        is_own = F.col("_role") == _OWN
-        summed = {
-            name: F.when(is_own, value).otherwise(F.col("_totals")[name])
+    rows = materialize(df if keys else df.withColumn("_whole", F.lit(0)))
+    groups, within = list(keys) or ["_whole"], list(order)
+
+    if marks := _sample_marks(rows, groups, order, reach):
+        rows = _split(rows, groups, order, marks, totals)
+        groups, within = [*groups, "_piece"], ["_role", *order]
+        totals = {
+            name: F.when(F.col("_role") == _OWN, value).otherwise(F.col("_totals")[name])
             for name, value in totals.items()
         }
 
     ascending = [F.asc_nulls_last(name) for name in within]
     window = Window.partitionBy(*groups).orderBy(*ascending)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    added = {name: F.sum(value).over(earlier) for name, value in summed.items()}
+    added = {name: F.sum(value).over(earlier) for name, value in totals.items()}
     added |= recent(window) if recent else {}
 
     # Arranging the rows first keeps the windows' computed inputs out of the shuffle and the sort.
-    arranged = rows.repartition(*groups).sortWithinPartitions(*groups, *ascending) if groups else rows
-    scanned = arranged.withColumns(added)
-    if cuts:
+    scanned = rows.repartition(*groups).sortWithinPartitions(*groups, *ascending).withColumns(added)
+    if marks:
         scanned = scanned.where(F.col("_role") == _OWN)
-    return scanned.drop("_piece", "_role", "_totals")
+    return scanned.drop("_whole", "_piece", "_role", "_totals")
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place in the whole table, as one comparable struct."""
-    terms = [term.alias(f"term_{index}") for index, term in enumerate(nulls_last(order))]
-    return F.struct(_key(keys).alias("key"), *terms)
+def _piece_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of one key a task should take: a quarter of a shuffle partition's share."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
+    return max(smallest, math.ceil(total_rows / (4 * partitions)))
 
 
-def _key(keys: Sequence[str]) -> Column:
-    return F.struct(*keys) if keys else F.lit(0)
+def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place in the whole table, as one comparable struct."""
+    terms = [*map(F.col, keys), *nulls_last(order)]
+    return F.struct(*[term.alias(f"term_{index}") for index, term in enumerate(terms)])
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int) -> list[str]:
-    """The places, as JSON, of the rows that start a new piece of their key.
+def _sample_marks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
+) -> list[Row]:
+    """Two marks for each cut: where the rows to be copied begin, and where the new piece does.
 
-    Every `gap`-th sampled row of a key is a cut, so a piece before a cut has at least `gap`
-    rows. There are at most about two cuts per shuffle partition, however large the table is.
+    A mark holds its key's `hash` and its `place` as JSON. The two are `reach` sampled rows apart,
+    so at least that many rows are copied. There are at most about four cuts per shuffle
+    partition, however large the table is.
     """
     total = rows.count()
-    size = piece_rows(rows.sparkSession, total)
+    size = _piece_rows(rows.sparkSession, total)
     if total <= size:
         return []
+    gap = max(min(_SAMPLES_PER_PIECE, size), 2 * reach)
     sample = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(size)) < gap)
-    rank = F.row_number().over(Window.partitionBy("place.key").orderBy("place")) - 1
-    ranked = sample.select(_place(keys, order).alias("place")).withColumn("rank", rank)
-    starts = ranked.where((F.col("rank") > 0) & (F.col("rank") % gap == 0))
-    return [row[0] for row in starts.select(F.to_json("place", _EXACT_JSON)).collect()]
-
-
-def _with_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[str]
-) -> DataFrame:
-    """Add `_piece`, the number of cuts at or before the row, and whether its key `_continues`."""
-    place = _place(keys, order)
-    cut_type = ArrayType(rows.select(place).schema[0].dataType)
-    starts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_JSON))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.try_element_at(starts, passed + step) <= place, step).otherwise(0)
-
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    pieces = rows.withColumn("_piece", F.aggregate(F.lit(steps), F.lit(0), bisect))
-    return pieces.withColumn("_continues", F.get(starts, "_piece")["key"].eqNullSafe(_key(keys)))
-
-
-def _with_stand_ins(
-    pieces: DataFrame,
+    in_order = Window.partitionBy(*keys).orderBy("_place")
+    ranked = sample.withColumn("_place", _place(keys, order)).select(
+        F.xxhash64(*keys).alias("hash"),
+        F.array(F.lag("_place", reach).over(in_order), "_place").alias("places"),
+        F.row_number().over(in_order).alias("rank"),
+    )
+    marks = ranked.where(F.col("rank") % gap == 0).withColumn("place", F.explode("places"))
+    return marks.select("hash", F.to_json("place", _EXACT_JSON).alias("place")).collect()
+
+
+def _split(
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    marks: Sequence[Row],
     totals: Mapping[str, Column],
-    reach: int,
 ) -> DataFrame:
-    """Add to every piece after its key's first the rows that stand in for its past."""
-    continued = pieces.where("_continues")
-    parts = [pieces.withColumn("_role", F.lit(_OWN))]
-
-    def hand_on(rows: DataFrame, role: int) -> DataFrame:
-        return rows.withColumns({"_piece": F.col("_piece") + 1, "_role": F.lit(role)})
-
+    """Give every row its `_piece` and `_role`, and every later piece its stand-in rows."""
+    is_long = F.xxhash64(*keys).isin(sorted({mark.hash for mark in marks}))
+    placed = rows.withColumn("_place", F.when(is_long, _place(keys, order)))
+    passed = F.col("_passed")
+    pieces = _count_passed(placed, marks).withColumn("_piece", F.shiftright(passed, 1))
+
+    roles = F.when(passed % 2 == 1, F.lit([_OWN, _LEAD_IN])).otherwise(F.lit([_OWN]))
+    parts = [pieces.withColumn("_role", F.explode(roles)).drop("_place", "_passed")]
     if totals:
-        sums = continued.groupBy(*keys, "_piece").agg(
-            *[F.sum(value).alias(name) for name, value in totals.items()]
-        )
+        piece_sums = [F.sum(value).alias(name) for name, value in totals.items()]
+        sums = pieces.where(is_long).groupBy(*keys, "_piece").agg(*piece_sums)
         so_far = Window.partitionBy(*keys).orderBy("_piece")
         running = F.struct(*[F.sum(name).over(so_far).alias(name) for name in totals])
-        parts.append(hand_on(sums.select(*keys, "_piece", running.alias("_totals")), _TOTALS))
-    if reach:
-        backward = Window.partitionBy(*keys, "_piece").orderBy(*map(F.desc_nulls_first, order))
-        ranked = continued.withColumn("_from_end", F.row_number().over(backward))
-        parts.append(hand_on(ranked.where(F.col("_from_end") <= reach), _LEAD_IN))
-    return union_tables(parts).drop("_continues", "_from_end")
+        role = F.lit(_TOTALS).alias("_role")
+        parts.append(sums.select(*keys, "_piece", role, running.alias("_totals")))
+    serves_next = (F.col("_role") != _OWN).cast("int")
+    return union_tables(parts).withColumn("_piece", F.col("_piece") + serves_next)
+
+
+def _count_passed(rows: DataFrame, marks: Sequence[Row]) -> DataFrame:
+    """Add `_passed`, the number of marks at or before `_place`, by a binary search."""
+    listed = F.lit(f"[{','.join(mark.place for mark in marks)}]")
+    list_type = ArrayType(rows.schema["_place"].dataType)
+    places = F.sort_array(F.from_json(listed, list_type, _EXACT_JSON))
+    rows, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+    for power in reversed(range(len(marks).bit_length())):
+        further = passed + 2**power
+        is_passed = F.try_element_at(places, further) <= F.col("_place")
+        rows = rows.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    return rows

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.functions.columns import labels_where
+from formline.functions.columns import any_of, labels_where
 from formline.functions.games import venue
 from formline.matches.cleaning import TEAM_GAME, kept_rows
-from formline.quality.validation import any_of
 from formline.schemas import DEFENSE, OFFENSE, SCORES, STATISTICS
 
 _MATCHING_VENUES = ("home away", "away home", "neutral neutral")
@@ -39,27 +40,31 @@ def repeated_game_keys(clean: DataFrame) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def with_mirror(kept: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the struct `mirror` to kept rows: some columns of the game's other row, if it has one.
+
+    After deduplication a game has one row per side, so the mirror is the row next to this one.
+    """
+    side, game = F.struct(*columns), Window.partitionBy("game_key").orderBy("team_key")
+    return kept.withColumn("mirror", F.coalesce(F.lead(side).over(game), F.lag(side).over(game)))
+
+
 def mirror_mismatches(clean: DataFrame) -> DataFrame:
     """One row per kept row and way in which the other side's row is absent or contradicts it.
 
     Statistics are compared only where both rows have them.
     """
     kept = kept_rows(clean, ["home_away", *SCORES, *OFFENSE, *DEFENSE])
-    side = F.struct("row_id", "kickoff_at", "home_away", "opponent_score", *DEFENSE)
-    # After deduplication a game has one row per side, so the mirror is the row next to this one.
-    game = Window.partitionBy("game_key").orderBy("team_key")
-    paired = kept.withColumn("mirror", F.coalesce(F.lead(side).over(game), F.lag(side).over(game)))
-
+    paired = with_mirror(kept, ["row_id", "kickoff_at", "home_away", "opponent_score", *DEFENSE])
     mirror = F.col("mirror")
     venues = F.concat_ws(" ", venue("home_away"), venue(mirror["home_away"]))
+    counterparts = zip(OFFENSE, DEFENSE, strict=True)
     problems = {
         "no_mirror": mirror.isNull(),
         "kickoff": F.col("kickoff_at") != mirror["kickoff_at"],
         "venue": mirror.isNotNull() & ~venues.isin(*_MATCHING_VENUES),
         "score": F.col("team_score") != mirror["opponent_score"],
-        "box_score": any_of(
-            F.col(gained) != mirror[allowed] for gained, allowed in zip(OFFENSE, DEFENSE, strict=True)
-        ),
+        "box_score": any_of(F.col(gained) != mirror[allowed] for gained, allowed in counterparts),
     }
     return paired.select(
         "row_id",

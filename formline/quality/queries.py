@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formline.matches.cleaning import with_numbers
 from formline.matches.inputs import read_clean, read_parsed, read_scraped, read_teams
-from formline.quality import names, pairing, profiles, validation
+from formline.quality import completeness, names, pairing, profiles, validation
 from formline.settings import CUTOFF
 from formline.sources.workspace import new_folder
 
@@ -31,6 +31,21 @@ def mirror_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.mirror_mismatches(read_clean(spark, data_dir))
 
 
+def fill_from_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose missing statistics the opponent's row supplies, so training need not lose them."""
+    return completeness.fill_from_mirrors(read_clean(spark, data_dir))
+
+
+def missing_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team seasons that opponents list but the crawl lacks: the schedules to fetch again."""
+    return completeness.missing_schedules(read_clean(spark, data_dir), read_teams(spark, data_dir))
+
+
+def record_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team seasons whose results contradict the printed record, a sign of lost or wrong games."""
+    return completeness.record_mismatches(read_clean(spark, data_dir))
+
+
 def unknown_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team and opponent spellings that the dictionary lacks, with how much they are used."""
     return names.unknown_team_names(read_parsed(spark, data_dir), read_teams(spark, data_dir))

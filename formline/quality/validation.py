@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.columns import evaluated_once, labels_where
+from formline.functions.columns import any_of, labels_where
 from formline.functions.games import is_played, kicks_off_by, margin
 from formline.functions.text import null_if_missing
 from formline.matches.cleaning import parse_matches
 from formline.schemas import SCORES, STATISTICS
 from formline.session import concurrently
-from formline.sources.tables import write_dataset
+from formline.sources.tables import Screened, write_screened
 
 # Lines of a schedule that are no game, and rightly have no kickoff.
 BYE_OPPONENT = "Bye Week"
@@ -27,19 +24,6 @@ _YARDS = ("offense_{}_yards", "defense_{}_yards_allowed")
 _YARDS_TOLERANCE = 0.001
 
 
-@dataclass(frozen=True)
-class Validated:
-    """The two datasets that `validate_matches` writes."""
-
-    clean: DataFrame
-    quarantined: DataFrame
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether at least one condition is true."""
-    return reduce(Column.__or__, conditions)
-
-
 def parse_keeping_text(matches: DataFrame) -> DataFrame:
     """`parse_matches`, with each row as it was scraped in the struct `scraped`."""
     return parse_matches(matches.withColumn("scraped", F.struct(*matches.columns)))
@@ -68,23 +52,16 @@ def with_broken_rules(matches: DataFrame, cutoff: datetime) -> DataFrame:
         "result_mismatch": is_played() & ~F.col("result").eqNullSafe(earned),
         "yards_mismatch": any_of(map(yards_differ, _YARDS)),
     }
-    judged = parse_keeping_text(matches).withColumn("rules", labels_where(rules))
-    return judged.select("scraped.*", evaluated_once(F.col("rules")).alias("rules"))
-
-
-def validate_matches(matches: DataFrame, cutoff: datetime, folder: str) -> Validated:
-    """Write passing rows to `<folder>/clean` and failing ones to `<folder>/quarantine`."""
-    judged = with_broken_rules(matches, cutoff)
-    passes = F.size("rules") == 0
-    spark = matches.sparkSession
-    clean, quarantined = concurrently(
-        spark,
-        [
-            lambda: write_dataset(judged.where(passes).drop("rules"), folder, "clean"),
-            lambda: write_dataset(judged.where(~passes), folder, "quarantine"),
-        ],
-    )
-    read, passed, failed = concurrently(spark, [matches.count, clean.count, quarantined.count])
+    return parse_keeping_text(matches).select("scraped.*", labels_where(rules).alias("rules"))
+
+
+def validate_matches(matches: DataFrame, cutoff: datetime, folder: str) -> Screened:
+    """Write the rows to `<folder>/validated`, quarantining those that break `rules`."""
+    complaint = F.when(F.size("rules") > 0, F.col("rules"))
+    judged = with_broken_rules(matches, cutoff).withColumn("rules", complaint)
+    written = write_screened(judged, "rules", folder, "validated")
+    counts = [matches.count, written.accepted.count, written.quarantined.count]
+    read, passed, failed = concurrently(matches.sparkSession, counts)
     if passed + failed != read:
-        raise RuntimeError(f"read {read} rows, but wrote {passed} clean and {failed} quarantined")
-    return Validated(clean, quarantined)
+        raise RuntimeError(f"read {read} rows, but accepted {passed} and quarantined {failed}")
+    return written

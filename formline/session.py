@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,11 +40,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 16
+) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
     Each action inherits the caller's job group, so cancelling that group stops them all.
     """
-    actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in actions]]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return [future.result() for future in futures]

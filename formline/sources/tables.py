@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formline.operators.frames import require_columns
 from formline.schemas import TABLE_SCHEMAS
 
 
+@dataclass(frozen=True)
+class Screened:
+    """Written rows, parted into those fit for use and those set aside."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, checked for the columns of its schema."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -26,7 +36,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() * 2 > cores:
+    if table.select().rdd.getNumPartitions() * 2 > cores:
         return table
     return table.repartition(cores, table.columns[0])
 
@@ -50,3 +60,17 @@ def write_dataset(
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_screened(df: DataFrame, complaint: str, folder: str, name: str) -> Screened:
+    """Write the tables `verdict=accepted` and `verdict=quarantined` of `<folder>/<name>` in one pass.
+
+    A row is quarantined if it has a value in the column `complaint`.
+    """
+    verdict = F.when(F.isnull(complaint), "accepted").otherwise("quarantined")
+    written = write_dataset(df.withColumn("verdict", verdict), folder, name, ["verdict"])
+    is_accepted = F.col("verdict") == "accepted"
+    return Screened(
+        written.where(is_accepted).drop("verdict", complaint),
+        written.where(~is_accepted).drop("verdict"),
+    )

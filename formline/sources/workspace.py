@@ -5,11 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, reachable from every executor.
@@ -27,6 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other attempt uses."""
     return f"{prefix}-{uuid.uuid4().hex}"
@@ -45,7 +57,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows now, as a Parquet table in the shared folder.
+    """Compute the rows now, as a new Parquet table that lasts until the application ends.
 
     Unlike with `checkpoint`, later passes read only the columns they use, and Spark knows the
     table's real size when it decides whether to broadcast it. `reader` is the session that the
@@ -54,4 +66,23 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     reader = reader or df.sparkSession
     path = new_folder(reader, "table")
     df.write.parquet(path)
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
+    else:
+        files, location = hadoop_path(reader, path)
+        files.deleteOnExit(location)
     return reader.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that `materialize` makes inside the block at its end, as a stream must."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            files, location = hadoop_path(spark, path)
+            files.delete(location, True)
