@@ -14,7 +14,7 @@ from formline.functions.columns import ColumnOrName, as_column
 # A quoted part, in which quotes are doubled, then anything up to a comma or a line end.
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A﻿)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def csv_records(body: ColumnOrName) -> Column:

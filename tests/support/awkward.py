@@ -42,7 +42,7 @@ LEAGUES = (("AAA", "BBB", "CCC", "DDD", "UNLISTED"), ("FFF", "GGG"), ("ＡＺ",
 ODD_NAMES = (None, "", "Old Alder", "birch bees", " Fir Foxes", 'Say "hi", \\ then\r\nleave\r\n')
 ODD_NUMBERS = (
     *(None, "", "NA", "NaN", "-nan", "inf", "-Infinity", "1e999", "--", "7d", "0x10", "3,400"),
-    *("7.", ".5", "+3", "-2", "-0", " 12\t", "\x0b4\x0c", "1E1", " 7", "٧", "7\n", "\x015"),
+    *("7.", ".5", "+3", "-2", "-0", " 12\t", "\x0b4\x0c", "1E1", "\N{NBSP}7", "٧", "7\n", "\x015"),
 )
 ODD_SEASONS = ("2025.0", " 2024 ", "2025.5", "next", "1677", "2261", "2147483647", "9e9")
 ODD_WEEKS = (None, "Wild Card", "3.0", "2.5", "-1", "NA")
@@ -153,7 +153,7 @@ def _forecasts(random: Random, entries: list[Record]) -> list[Record]:
 
 
 def _files(random: Random, entries: list[Record]) -> list[Record]:
-    bodies = [None, "", "﻿", "\r\n\n", "week,Team Score\n", 'week\n""\n\n \n7', "week\n1,2\n"]
+    bodies = [None, "", "\N{BOM}", "\r\n\n", "week,Team Score\n", 'week\n""\n\n \n7', "week\n1,2\n"]
     page_header = {column: header for header, column in PAGE_HEADERS.items()}
     for _ in range(14):
         columns = [*random.sample(MATCH_COLUMNS, random.randrange(3, 27)), "week", "a, (b)"]
@@ -164,7 +164,7 @@ def _files(random: Random, entries: list[Record]) -> list[Record]:
         for line in random.sample(entries, 8):
             cells = [line.get(name) for name in columns]
             writer.writerow(_mostly(random, cells, (cells[:2], [*cells, "surplus"], []), 0.3))
-        bodies.append(random.choice(["", "﻿"]) + text.getvalue())
+        bodies.append(random.choice(["", "\N{BOM}"]) + text.getvalue())
     return [
         {"file_id": file_id, "file_path": f"exports/{min(file_id, 18)}.csv", "body": body}
         for file_id, body in enumerate(bodies)

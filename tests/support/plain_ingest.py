@@ -212,7 +212,7 @@ def _files(data_dir: str) -> Iterator[tuple[int, list[str], dict[int, list[str]]
     """Each current file with a header: its id, its header and its accepted records by index."""
     uploads = sorted(read_records(data_dir, "match_files"), key=lambda file: file["file_id"])
     for file in {file["file_path"]: file for file in uploads}.values():
-        text = io.StringIO((file["body"] or "").removeprefix("﻿"), newline="")
+        text = io.StringIO((file["body"] or "").removeprefix("\N{BOM}"), newline="")
         if lines := [line for line in csv.reader(text) if line]:
             header, *records = lines
             fitting = {at: line for at, line in enumerate(records) if len(line) <= len(header)}
