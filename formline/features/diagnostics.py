@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from formline.features.encoding import league_means
 from formline.features.form import ALL_EARLIER, FORM_GAMES, earlier_mean, with_history
-from formline.features.matrix import as_vector, train_and_test, with_split
+from formline.features.matrix import train_and_test, with_split
 from formline.functions.games import is_played, kicks_off_by, margin, venue
-from formline.functions.numbers import clip, root_mean_square, share, varies
+from formline.functions.numbers import as_doubles, clip, root_mean_square, share, varies
 from formline.matches.cleaning import GAME_ORDER
 from formline.operators.frames import name_list, summarise_each, unpivot_each
 from formline.schemas import PREDICTORS, STATISTICS
@@ -92,7 +92,7 @@ def feature_correlations(rows: DataFrame, cutoff: datetime) -> DataFrame:
     A gap in one predictor leaves the others' rows alone. Constant columns give null.
     """
     train, _ = train_and_test(rows, cutoff)
-    vectors = train.select(as_vector(PREDICTORS).alias("xs"), as_vector(STATISTICS).alias("ys"))
+    vectors = train.select(as_doubles(PREDICTORS).alias("xs"), as_doubles(STATISTICS).alias("ys"))
     # Each task folds its rows straight into 540 running sums, so only those are shuffled.
     values = vectors.select(F.posexplode("xs").alias("x_at", "x"), "ys").dropna(subset="x")
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.games import kicks_off_by
+from formline.functions.numbers import as_doubles
 from formline.operators.frames import drop_unlabelled, has_all, name_list, time_split
 from formline.schemas import PREDICTORS, STATISTICS
 from formline.sources.tables import write_dataset
@@ -27,14 +28,9 @@ def with_split(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return rows.withColumn("split", split).dropna(subset="split")
 
 
-def as_vector(columns: Sequence[str]) -> Column:
-    """The columns as one array of doubles, in which missing values stay null."""
-    return F.array(*[F.col(name).cast("double") for name in columns])
-
-
 def training_matrix(rows: DataFrame, cutoff: datetime) -> DataFrame:
     """Training and test rows with predictors and targets as arrays in model order."""
-    vectors = [as_vector(PREDICTORS).alias("predictors"), as_vector(STATISTICS).alias("targets")]
+    vectors = [as_doubles(PREDICTORS).alias("predictors"), as_doubles(STATISTICS).alias("targets")]
     return with_split(rows, cutoff).select("row_id", "split", *vectors)
 
 

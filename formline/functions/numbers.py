@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ def without_thousands_commas(text: ColumnOrName) -> Column:
     return F.when(text.contains(",") & to_number(bare).isNotNull(), bare).otherwise(text)
 
 
+def as_doubles(columns: Iterable[str]) -> Column:
+    """Numeric columns as one array of doubles, in which missing values stay null."""
+    return F.array(*[F.col(name).cast("double") for name in columns])
+
+
 def clip(value: ColumnOrName, low: float, high: float) -> Column:
     """The value clamped to a range. Null stays null, unlike with `least` and `greatest`."""
     value = as_column(value)
