@@ -12,8 +12,9 @@ from formline.features.encoding import league_means
 from formline.features.form import ALL_EARLIER, FORM_GAMES, earlier_mean, with_history
 from formline.features.matrix import train_and_test, with_split
 from formline.functions.games import is_played, kicks_off_by, margin, venue
-from formline.functions.numbers import as_doubles, clip, root_mean_square, share, varies
+from formline.functions.numbers import root_mean_square, share, varies
 from formline.matches.cleaning import GAME_ORDER
+from formline.operators.correlation import pairwise_correlations
 from formline.operators.frames import name_list, summarise_each, unpivot_each
 from formline.schemas import PREDICTORS, STATISTICS
 
@@ -92,21 +93,8 @@ def feature_correlations(rows: DataFrame, cutoff: datetime) -> DataFrame:
     A gap in one predictor leaves the others' rows alone. Constant columns give null.
     """
     train, _ = train_and_test(rows, cutoff)
-    vectors = train.select(as_doubles(PREDICTORS).alias("xs"), as_doubles(STATISTICS).alias("ys"))
-    # Each task folds its rows straight into 540 running sums, so only those are shuffled.
-    values = vectors.select(F.posexplode("xs").alias("x_at", "x"), "ys").dropna(subset="x")
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = (
-        values.select("x_at", "x", F.posexplode("ys").alias("y_at", "y"))
-        .groupBy("x_at", "y_at")
-        .agg(
-            F.count("*").alias("pairs"),
-            F.when(varies("x") & varies("y"), clip(pearson, -1.0, 1.0)).alias("correlation"),
-        )
-    )
-    listed = name_list(rows.sparkSession, PREDICTORS).toDF("x_at", "predictor")
-    listed = listed.select("*", F.posexplode(F.lit(list(STATISTICS))).alias("y_at", "statistic"))
-    return listed.join(measured, ["x_at", "y_at"], "left").drop("x_at", "y_at").fillna(0, "pairs")
+    measured = pairwise_correlations(train, PREDICTORS, STATISTICS)
+    return measured.toDF("predictor", "statistic", "pairs", "correlation")
 
 
 def feature_drift(rows: DataFrame, cutoff: datetime) -> DataFrame:

@@ -14,6 +14,7 @@ from formline.operators.frames import fill_fallback
 from formline.operators.keyed import dedup_keep_last, guard_unique, lookup, nulls_last
 from formline.operators.sequences import scan_in_order
 from formline.schemas import of_opponent, rolling
+from formline.sources.workspace import materialize
 
 FORM_GAMES = 3
 # Rest is clamped to the days between a short week and a long bye.
@@ -48,8 +49,8 @@ def with_history(
                 columns[earlier_mean(name, rows)] = F.avg(value).over(trailing) * HEADROOM
         return columns
 
-    totals = {f"_sum_{name}": value for name, value in values.items()}
-    totals |= {f"_count_{name}": F.isnotnull(name).cast("int") for name in statistics}
+    totals = {f"_sum_{name}": F.sum(value) for name, value in values.items()}
+    totals |= {f"_count_{name}": F.count(name) for name in statistics}
     scanned = scan_in_order(
         clean, ["team_key"], order, totals=totals, recent=recent, reach=max(windows)
     )
@@ -86,8 +87,9 @@ def with_opponent(
     """Add the opponent's value of each column for the same game, and `has_opponent_row`.
 
     Of several opponent rows the last in `order` counts, so no row is ever added or lost.
-    `rows` feeds both sides of the join and should be materialized.
+    `rows` feeds both sides of the join, so it is materialized.
     """
+    rows = materialize(rows)
     needed = dict.fromkeys([*TEAM_GAME, *order, *columns])
     sides = rows.where(F.isnotnull("game_key")).select(*needed)
     last = guard_unique(dedup_keep_last(sides, TEAM_GAME, nulls_last(order)), TEAM_GAME)

@@ -80,12 +80,12 @@ def _form_by_day(clean: DataFrame) -> DataFrame:
         played_games(clean).select("team_key", *GAME_ORDER, *SCORES),
         ["team_key"],
         GAME_ORDER,
-        totals={"earlier_games": F.lit(1)},
+        totals={"earlier_games": F.count("*")},
         recent=recent,
         reach=FORM_GAMES - 1,
     )
     form = F.struct(
-        (F.coalesce("earlier_games", F.lit(0)) + 1).alias("known_games"),
+        (F.col("earlier_games") + 1).alias("known_games"),
         F.col("kickoff_at").alias("last_kickoff_at"),
         "points_for",
         "points_against",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from formline.features.form import with_form_and_rest, with_league_fallback, wit
 from formline.features.matrix import train_and_test
 from formline.functions.dates import day_of, wall_clock
 from formline.functions.games import kicks_off_by
-from formline.matches.cleaning import calendar_features, clean_matches
+from formline.matches.cleaning import ROW_KEYS, calendar_features, clean_matches
 from formline.matches.teams import display_name
 from formline.operators.frames import require_columns
 from formline.schemas import PREDICTORS, SCORES, STATISTICS, of_opponent, rolling
@@ -82,25 +83,54 @@ def _encode(
     """Feature rows before the league fallback, the code tables, and each cutoff's league means."""
     require_columns(matches, ["row_id"], "the match table")
     clean = clean_matches(matches, teams)
-    clean = clean.select(*_IDENTITY, *_AS_SCRAPED, "target", "played", *STATISTICS)
-    own = materialize(with_form_and_rest(clean, STATISTICS))
-    codes, means = concurrently(
+    clean = materialize(clean.select(*_IDENTITY, *_AS_SCRAPED, "target", "played", *STATISTICS))
+    own, codes, *means = concurrently(
         matches.sparkSession,
-        [lambda: code_tables(own), lambda: [league_mean_values(own, at) for at in cutoffs]],
+        [
+            lambda: materialize(with_form_and_rest(clean, STATISTICS)),
+            lambda: code_tables(clean),
+            *[partial(league_mean_values, clean, cutoff) for cutoff in cutoffs],
+        ],
     )
     paired = with_opponent(own, team_features(STATISTICS))
     return calendar_features(with_category_codes(paired, codes)), codes, means
 
 
+def both_teams_form(
+    clean: DataFrame, statistics: Sequence[str], cutoff: datetime, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The team's and the opponent's rest and form, for jobs that need fewer than all predictors.
+
+    The result also has the keys, `kickoff_at`, both rows' ids, the `statistics` themselves and
+    the `carried` columns.
+    """
+    clean = materialize(clean.select(*ROW_KEYS, *statistics, *carried))
+    shared = ["row_id", *team_features(statistics)]
+    paired, means = concurrently(
+        clean.sparkSession,
+        [
+            lambda: with_opponent(with_form_and_rest(clean, statistics), shared),
+            lambda: league_mean_values(clean, cutoff, statistics),
+        ],
+    )
+    return with_league_fallback(paired, means)
+
+
+def both_teams_rest(clean: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The keys and `carried` columns with `prev_game_at`, `rest_days` and `rest_days_opp`."""
+    return with_opponent(with_form_and_rest(clean.select(*ROW_KEYS, *carried), ()), ["rest_days"])
+
+
 def upcoming_matchups(matches: DataFrame, teams: DataFrame, cutoff: datetime) -> DataFrame:
     """Every row after the cutoff with both teams' full names, scoring form and days of rest."""
-    clean = clean_matches(matches, teams).select(*_IDENTITY, "team", "opponent", *SCORES)
-    own = materialize(with_form_and_rest(clean, SCORES))
+    clean = clean_matches(matches, teams)
+    clean = materialize(clean.select(*_IDENTITY, "team", "opponent", *SCORES))
     shown = team_features(SCORES)
     # Both rows of a game share a date, so no opponent row lies before the cutoff's day.
-    upcoming = with_opponent(own.where(day_of("kickoff_at") >= day_of(wall_clock(cutoff))), shown)
+    is_recent = day_of("kickoff_at") >= day_of(wall_clock(cutoff))
+    upcoming = with_opponent(with_form_and_rest(clean, SCORES).where(is_recent), shown)
     upcoming = with_league_fallback(
-        upcoming.where(~kicks_off_by(cutoff)), league_mean_values(own, cutoff, SCORES)
+        upcoming.where(~kicks_off_by(cutoff)), league_mean_values(clean, cutoff, SCORES)
     )
     upcoming = display_name(upcoming, "team", teams, "team_name")
     upcoming = display_name(upcoming, "opponent", teams, "opponent_name")

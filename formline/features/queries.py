@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.features import diagnostics, encoding, history, matchups
-from formline.features.form import with_form_and_rest, with_league_fallback, with_opponent
+from formline.features.form import with_form_and_rest, with_league_fallback
 from formline.features.matrix import write_training_matrix
-from formline.matches.cleaning import GAME_ORDER, TEAM_GAME
+from formline.matches.cleaning import GAME_ORDER
 from formline.matches.inputs import read_clean, read_parsed, read_scraped, read_teams
 from formline.matches.teams import canonical_key
 from formline.schemas import PREDICTOR_GROUPS, SCORES, STATISTICS
@@ -42,17 +41,15 @@ def league_means(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF)
 
 def prior_form(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Every row's form: its team's last three rows, else all earlier ones, else the league mean."""
-    clean = read_clean(spark, data_dir).select("team_key", *GAME_ORDER, *STATISTICS)
+    clean = materialize(read_clean(spark, data_dir).select("team_key", *GAME_ORDER, *STATISTICS))
     own = with_form_and_rest(clean, STATISTICS)
-    filled = with_league_fallback(own, encoding.league_mean_values(own, cutoff))
+    filled = with_league_fallback(own, encoding.league_mean_values(clean, cutoff))
     return filled.select("row_id", "team_key", "kickoff_at", *PREDICTOR_GROUPS["form"])
 
 
 def opponent_form(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """For every row, the opponent's form before the same game; null without an opponent row."""
-    own = _form_and_rest(spark, data_dir, statistics=STATISTICS)
-    paired = with_opponent(own, ["row_id", *PREDICTOR_GROUPS["form"]])
-    return with_league_fallback(paired, encoding.league_mean_values(own, cutoff)).select(
+    return matchups.both_teams_form(read_clean(spark, data_dir), STATISTICS, cutoff).select(
         "row_id",
         "game_key",
         F.col("row_id_opp").alias("opponent_row_id"),
@@ -62,7 +59,7 @@ def opponent_form(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF)
 
 def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every row, both teams' completed days since their previous game, held to 3..21."""
-    rested = with_opponent(_form_and_rest(spark, data_dir), ["rest_days"])
+    rested = matchups.both_teams_rest(read_clean(spark, data_dir))
     return rested.select(
         "row_id", "team_key", "kickoff_at", "prev_game_at", *PREDICTOR_GROUPS["rest"]
     )
@@ -112,8 +109,8 @@ def form_window_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rest_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate and margin by rest advantage and venue."""
-    own = _form_and_rest(spark, data_dir, carried=["home_away", *SCORES])
-    return diagnostics.rest_advantage(with_opponent(own, ["rest_days"]))
+    rested = matchups.both_teams_rest(read_clean(spark, data_dir), ["home_away", *SCORES])
+    return diagnostics.rest_advantage(rested)
 
 
 def feature_correlations(
@@ -126,11 +123,3 @@ def feature_correlations(
 def feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """How each predictor differs between training rows and the rows to be forecast."""
     return diagnostics.feature_drift(matchup_features(spark, data_dir, cutoff), cutoff)
-
-
-def _form_and_rest(
-    spark: SparkSession, data_dir: str, statistics: Sequence[str] = (), carried: Sequence[str] = ()
-) -> DataFrame:
-    """Each row's own rest and form, stored for the opponent lookup with no more than it needs."""
-    columns = [*TEAM_GAME, "opponent_key", *GAME_ORDER, *statistics, *carried]
-    return materialize(with_form_and_rest(read_clean(spark, data_dir).select(*columns), statistics))

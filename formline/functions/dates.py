@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formline.functions.columns import ColumnOrName, as_column
-from formline.functions.text import clean_text
 
 LEAGUE_TIME_ZONE = "America/New_York"
 SECONDS_PER_DAY = 86_400
@@ -37,8 +36,8 @@ ROLLOVER_MONTHS = ("January", "February")
 # The years that a nanosecond timestamp can hold, so that any consumer can read a kickoff.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_DAY_OF_MONTH = r"^[A-Za-z]++\s++(\d{1,2})\z"
-_CLOCK = r"^(0?[1-9]|1[0-2]):([0-5]?\d)[AaPp][Mm]\z"
+_DAY_OF_MONTH = r"^\s*+[A-Za-z]++\s++(\d{1,2})\s*+\z"
+_HOUR = r"^\s*+(0?[1-9]|1[0-2]):[0-5]?\d[AaPp][Mm]\s*+\z"
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -54,13 +53,13 @@ def todays_cutoff(zone: str = LEAGUE_TIME_ZONE) -> datetime:
     return datetime(today.year, today.month, today.day)
 
 
-def _extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+def _extract(text: ColumnOrName, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def month_name(date: ColumnOrName) -> Column:
     """The letters that a date such as "September 7" starts with; null if there are none."""
-    return _extract(date, r"^([A-Za-z]+)")
+    return _extract(date, r"^\s*+([A-Za-z]+)")
 
 
 def calendar_year(season: ColumnOrName, month: ColumnOrName) -> Column:
@@ -70,16 +69,16 @@ def calendar_year(season: ColumnOrName, month: ColumnOrName) -> Column:
 
 def parse_kickoff(date: ColumnOrName, time: ColumnOrName, season: ColumnOrName) -> Column:
     """The kickoff of "January 4", "1:00PM ET" in a numeric season; null if any piece is invalid."""
-    date, time = clean_text(date), clean_text(time, remove="ET")
-    month = month_name(date)
+    month, clock = month_name(date), F.replace(time, F.lit("ET"))
     year = calendar_year(as_column(season).cast("bigint"), month)
-    afternoon = F.when(time.rlike(r"[Pp].\z"), 12).otherwise(0)
+    # The patterns of day and hour check their whole text, so the other pieces are read loosely.
+    afternoon = F.when(clock.contains("P") | clock.contains("p"), 12).otherwise(0)
     return F.try_make_timestamp_ntz(
         F.when(year.between(FIRST_YEAR, LAST_YEAR), year).cast("int"),
         F.array_position(F.lit(list(MONTHS)), F.lower(month)).cast("int"),
         _extract(date, _DAY_OF_MONTH).cast("int"),
-        _extract(time, _CLOCK, 1).cast("int") % 12 + afternoon,
-        _extract(time, _CLOCK, 2).cast("int"),
+        _extract(clock, _HOUR).cast("int") % 12 + afternoon,
+        _extract(clock, r":(\d\d?)").cast("int"),
         F.lit(0),
     )
 

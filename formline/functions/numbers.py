@@ -21,9 +21,12 @@ HEADROOM = 2.0**64
 
 
 def finite(value: ColumnOrName) -> Column:
-    """The value, with NaN and infinities turned into null."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    """The value as a double, with NaN and infinities turned into null.
+
+    The remainder by infinity keeps a finite value and makes NaN of the others. Unlike a `when`,
+    it names the value only once, so a costly one is not computed twice.
+    """
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def to_number(text: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formline.league import groups, ratings, results, similar
+from formline.league import elo, groups, ratings, results, similar
 from formline.matches.inputs import read_clean
 from formline.settings import CUTOFF
 
@@ -28,7 +28,7 @@ def adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo rating week by week: a long memory beside three-game form."""
-    return ratings.elo_ratings(read_clean(spark, data_dir))
+    return elo.elo_ratings(read_clean(spark, data_dir))
 
 
 def league_groups(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

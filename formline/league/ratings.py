@@ -1,35 +1,20 @@
-"""Team strength: per season adjusted for opponents, and week by week as Elo ratings."""
+"""Team strength per season, adjusted for the strength of the opponents."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.dates import day_of
 from formline.functions.games import margin
 from formline.matches.cleaning import TEAM_SEASON, played_games
 from formline.operators.fixed_point import solve_fixed_point
-from formline.operators.frames import union_tables
 from formline.operators.keyed import lookup
-from formline.sources.tables import write_dataset
-from formline.sources.workspace import checkpoint, materialize, new_folder
+from formline.sources.workspace import materialize
 
 NEUTRAL_RATING = 100.0
 # Every team also counts this many ties against a neutral side, which tempers short records.
 IMAGINED_TIES = 4
 
-ELO_START = 1500.0
-ELO_STEP = 20.0
-# A lead of this many Elo points makes a win ten times as likely as a loss.
-ELO_SCALE = 400.0
-FIRST_DAY_OF_WEEK = "Tuesday"
-_WEEKS_PER_CHECKPOINT = 4
-_ELO_HISTORY = (
-    "array<struct<week_start: date, games: bigint, rating_before: double, rating_after: double>>"
-)
-
 
 def adjusted_ratings(clean: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Each team's season rating in points: its mean of margin plus opponent's rating.
@@ -60,76 +45,3 @@ def adjusted_ratings(clean: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         (F.col("margins") / F.col("games")).alias("mean_margin"),
         (NEUTRAL_RATING + F.col("value")).alias("rating"),
     )
-
-
-def elo_ratings(clean: DataFrame) -> DataFrame:
-    """Each team's Elo rating before and after every week in which it played.
-
-    All teams move at once at a week's end, so weeks run in turn and each is one distributed step
-    that reads only its own games. The calendar bounds the number of steps, not the data's size.
-    """
-    folder = new_folder(clean.sparkSession, "elo")
-    by_week = _weekly_pairings(clean).hint("rebalance", "week_start")
-    pairings = write_dataset(by_week, folder, "pairings", partition_by=["week_start"])
-    weeks = sorted(week for (week,) in pairings.select("week_start").distinct().collect())
-    teams = materialize(pairings.select("team_key").distinct())
-
-    no_history = F.array().cast(_ELO_HISTORY)
-    states = [teams.withColumns({"rating": F.lit(ELO_START), "history": no_history})]
-    for first in range(0, len(weeks), _WEEKS_PER_CHECKPOINT):
-        slates = [
-            union_tables([pairings.where(F.col("week_start") == week), teams])
-            for week in weeks[first : first + _WEEKS_PER_CHECKPOINT]
-        ]
-        states.append(checkpoint(_play(states[-1].withColumn("history", no_history), slates)))
-    return union_tables(states).select("team_key", F.inline("history"))
-
-
-def _weekly_pairings(clean: DataFrame) -> DataFrame:
-    """A team's `games` and `points` against each opponent in each week.
-
-    Every pairing is listed from both sides, with no games on a side that has no row of its own.
-    """
-    week_start = F.date_sub(F.next_day(day_of("kickoff_at"), FIRST_DAY_OF_WEEK), 7)
-    outcome = (F.signum(margin()) + 1) / 2
-    shape = "struct<team_key: string, opponent_key: string, points: double>"
-    sides = F.array(
-        F.struct("team_key", "opponent_key", outcome).cast(shape),
-        F.struct("opponent_key", "team_key", F.lit(None)).cast(shape),
-    )
-    return (
-        played_games(clean)
-        .select(week_start.alias("week_start"), F.inline(sides))
-        .groupBy("week_start", "team_key", "opponent_key")
-        .agg(F.count("points").alias("games"), F.sum("points").alias("points"))
-    )
-
-
-def _play(state: DataFrame, slates: Iterable[DataFrame]) -> DataFrame:
-    """Advance every team's `rating` through some weeks, noting them in its `history`.
-
-    A week's slate holds its pairings, and for every team one row without an opponent, which
-    carries the team on. The two rows of a pairing swap ratings in a window, so the state is
-    joined only once and the plan grows by the same amount with each week.
-    """
-    rating, opponent = F.col("rating"), F.col("opponent_key")
-    pairing = Window.partitionBy(F.least("team_key", opponent), F.greatest("team_key", opponent))
-    sides = pairing.orderBy("team_key")
-    their_rating = F.coalesce(F.lead(rating).over(sides), F.lag(rating).over(sides), rating)
-    expectation = 1 / (1 + F.pow(10.0, (their_rating - rating) / ELO_SCALE))
-    surprise = F.col("points") - F.col("games") * expectation
-
-    games, before = F.sum("games"), F.max(rating)
-    after = F.when(games > 0, before + ELO_STEP * F.sum("surprise") / games).otherwise(before)
-    week = F.array(F.struct(F.max("week_start"), games, before, after)).cast(_ELO_HISTORY)
-    so_far = F.any_value("history")
-    history = F.when(games > 0, F.concat(so_far, week)).otherwise(so_far)
-
-    for slate in slates:
-        state = (
-            lookup(slate, state, ["team_key"], "inner")
-            .withColumn("surprise", surprise)
-            .groupBy("team_key")
-            .agg(after.alias("rating"), history.alias("history"))
-        )
-    return state

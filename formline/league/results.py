@@ -43,8 +43,8 @@ def season_standings(clean: DataFrame) -> DataFrame:
         played_games(clean, ["season"]).drop("game_key"),
         TEAM_SEASON,
         GAME_ORDER,
-        totals={"streak": (~won).cast("int")},
-    ).fillna(0, "streak")
+        totals={"streak": F.count_if(~won)},
+    )
 
     tallies = {
         "wins": F.count_if(won),

@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.features.encoding import league_mean_values
-from formline.features.form import with_form_and_rest, with_league_fallback, with_opponent
+from formline.features.matchups import both_teams_form
 from formline.functions.games import is_played, margin
-from formline.matches.cleaning import GAME_ORDER, TEAM_GAME
+from formline.matches.cleaning import GAME_ORDER
 from formline.operators.frames import time_split
 from formline.operators.neighbours import nearest_neighbours
 from formline.schemas import SCORES, of_opponent, rolling
@@ -21,11 +20,9 @@ SCORING_FORM = (*_OWN_FORM, *map(of_opponent, _OWN_FORM))
 
 
 def similar_matchups(clean: DataFrame, cutoff: datetime, count: int = 5) -> DataFrame:
-    """For each row after the cutoff, the played earlier rows nearest in both teams' scoring form."""
-    narrow = clean.select(*TEAM_GAME, "opponent_key", *GAME_ORDER, *SCORES)
-    own = materialize(with_form_and_rest(narrow, SCORES))
-    form = with_league_fallback(with_opponent(own, _OWN_FORM), league_mean_values(own, cutoff, SCORES))
-    points = materialize(form.select(*GAME_ORDER, *SCORES, *SCORING_FORM).dropna(subset=SCORING_FORM))
+    """For each row after the cutoff, the played earlier rows nearest in `SCORING_FORM`."""
+    form = both_teams_form(clean, SCORES, cutoff).dropna(subset=SCORING_FORM)
+    points = materialize(form.select(*GAME_ORDER, *SCORES, *SCORING_FORM))
 
     past, upcoming = time_split(points, "kickoff_at", cutoff)
     candidates = past.where(is_played()).select(

@@ -13,14 +13,16 @@ from formline.functions.numbers import to_whole_number
 from formline.matches.teams import with_team_keys
 from formline.operators.frames import coerce_numeric, require_columns, with_column_once
 from formline.operators.keyed import dedup_keep_last
-from formline.schemas import SCORES, STATISTICS
+from formline.schemas import ENTRY_KEY, SCORES, STATISTICS
 
 TEAM_GAME = ("game_key", "team_key")
 TEAM_SEASON = ("season", "team_key")
 # A team's rows run in this order across seasons, with undated rows last.
 GAME_ORDER = ("kickoff_at", "row_id")
+# All that places a row in its team's history and in its game.
+ROW_KEYS = (*TEAM_GAME, "opponent_key", *GAME_ORDER)
 
-_REQUIRED = ("week", "date", "time", "result", "home_away", "opponent", *STATISTICS, "team", "season")
+_REQUIRED = (*ENTRY_KEY, "date", "time", "result", "home_away", *STATISTICS)
 
 
 def with_numbers(matches: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def kept_rows(clean: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     `kickoff_at`, `row_id`, the further `columns` asked for and the number of `copies`.
     """
     keyed = clean.where(F.isnotnull("game_key"))
-    narrow = keyed.select(*TEAM_GAME, "opponent_key", *GAME_ORDER, *columns)
+    narrow = keyed.select(*ROW_KEYS, *columns)
     return dedup_keep_last(narrow, TEAM_GAME, GAME_ORDER, {"copies": F.count("*")})
 
 

@@ -19,8 +19,8 @@ def number_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position"
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps, ascending by `order` with nulls last."""
-    counted = scan_in_order(df, keys, order, totals={name: F.lit(1)})
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+    counted = scan_in_order(df, keys, order, totals={name: F.count("*")})
+    return counted.withColumn(name, F.col(name) + 1)
 
 
 def leaderboard(df: DataFrame, metric: str, tie_break: str, keys: Sequence[str] = ()) -> DataFrame:

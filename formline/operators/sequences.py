@@ -1,10 +1,10 @@
 """Ordered windows that stay parallel when one key holds a large share of the rows.
 
 A Spark window sends all rows of a key to one task. Here a key that is longer than a fair share
-is cut into consecutive pieces, at points taken from a sample. Each piece is then preceded by
-stand-in rows for its past: one with the totals of all earlier pieces, and copies of the last
-rows of the piece before. An ordinary window over (key, piece) now gives the same answer as one
-over the whole key. The sample decides only the balance of the work, never the result.
+is cut into consecutive pieces, at points taken from a sample, and the window runs per piece. Two
+things make its answer that of the whole key: each piece starts with copies of the last rows of
+the piece before, and the totals of all rows before those are added afterwards. The sample decides
+only the balance of the work, never the result.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from formline.operators.frames import union_tables
-from formline.operators.keyed import nulls_last
+from formline.functions.columns import named
+from formline.operators.keyed import lookup, nulls_last
 from formline.sources.workspace import materialize
 
 # Session setting: a key is not split into pieces of fewer rows than about this.
@@ -25,14 +25,13 @@ MIN_PIECE_ROWS_SETTING = "spark.formline.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 25_000
 _SAMPLES_PER_PIECE = 256
 
-# What a row is to its piece. Rows sort by this first.
-_TOTALS, _LEAD_IN, _OWN = range(3)
-
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+Recent = Callable[[WindowSpec], Mapping[str, Column]]
+
 
 def scan_in_order(
     df: DataFrame,
@@ -40,43 +39,52 @@ def scan_in_order(
     order: Sequence[str],
     *,
     totals: Mapping[str, Column] | None = None,
-    recent: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
+    recent: Recent | None = None,
     reach: int = 0,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows of the same key.
 
     Args:
-        df: The rows. They are written to the shared folder once, as they are read repeatedly.
+        df: The rows. They are materialized, as they are read repeatedly.
         keys: What makes a sequence. With no keys, the whole table is one.
         order: Columns that together are unique within a key; ascending, nulls last.
-        totals: For each new column, the value to sum over all earlier rows. The sum is null
-            while there is no value.
+        totals: For each new column, a sum or a count to take over all earlier rows. A sum
+            without any value is 0.
         recent: Given the ordered window, returns new columns computed over it.
         reach: The greatest number of rows that `recent` looks back. It must not look ahead.
     """
-    totals = totals or {}
-    rows = materialize(df if keys else df.withColumn("_whole", F.lit(0)))
-    groups, within = list(keys) or ["_whole"], list(order)
-
-    if marks := _sample_marks(rows, groups, order, reach):
-        rows = _split(rows, groups, order, marks, totals)
-        groups, within = [*groups, "_piece"], ["_role", *order]
-        totals = {
-            name: F.when(F.col("_role") == _OWN, value).otherwise(F.col("_totals")[name])
-            for name, value in totals.items()
-        }
-
-    ascending = [F.asc_nulls_last(name) for name in within]
+    rows, totals = materialize(df), totals or {}
+    if not keys:
+        rows, keys = rows.withColumn("_whole", F.lit(0)), ["_whole"]
+    marks = _sample_marks(rows, keys, order, reach)
+    if not marks:
+        return _scan(rows, keys, order, totals, recent).drop("_whole")
+
+    is_long = F.xxhash64(*keys).isin(sorted({mark.hash for mark in marks}))
+    placed = _with_pieces(rows, F.when(is_long, _place(keys, order)), marks)
+    copied = placed.withColumn("_piece", F.explode(F.sequence("_own_piece", "_last_piece")))
+    scanned = _scan(copied.drop("_last_piece"), [*keys, "_piece"], order, totals, recent)
+    scanned = scanned.where(F.col("_piece") == F.col("_own_piece"))
+    if totals:
+        scanned = _add_earlier_totals(scanned, placed.where(is_long), keys, totals)
+    return scanned.drop("_whole", "_piece", "_own_piece")
+
+
+def _scan(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    recent: Recent | None,
+) -> DataFrame:
+    """`scan_in_order` by an ordinary window."""
+    ascending = [F.asc_nulls_last(name) for name in order]
     window = Window.partitionBy(*groups).orderBy(*ascending)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    added = {name: F.sum(value).over(earlier) for name, value in totals.items()}
+    earlier, zero = window.rowsBetween(Window.unboundedPreceding, -1), F.lit(0)
+    added = {name: F.coalesce(total.over(earlier), zero) for name, total in totals.items()}
     added |= recent(window) if recent else {}
-
     # Arranging the rows first keeps the windows' computed inputs out of the shuffle and the sort.
-    scanned = rows.repartition(*groups).sortWithinPartitions(*groups, *ascending).withColumns(added)
-    if marks:
-        scanned = scanned.where(F.col("_role") == _OWN)
-    return scanned.drop("_whole", "_piece", "_role", "_totals")
+    return rows.repartition(*groups).sortWithinPartitions(*groups, *ascending).withColumns(added)
 
 
 def _piece_rows(spark: SparkSession, total_rows: int) -> int:
@@ -117,40 +125,32 @@ def _sample_marks(
     return marks.select("hash", F.to_json("place", _EXACT_JSON).alias("place")).collect()
 
 
-def _split(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    marks: Sequence[Row],
-    totals: Mapping[str, Column],
-) -> DataFrame:
-    """Give every row its `_piece` and `_role`, and every later piece its stand-in rows."""
-    is_long = F.xxhash64(*keys).isin(sorted({mark.hash for mark in marks}))
-    placed = rows.withColumn("_place", F.when(is_long, _place(keys, order)))
-    passed = F.col("_passed")
-    pieces = _count_passed(placed, marks).withColumn("_piece", F.shiftright(passed, 1))
-
-    roles = F.when(passed % 2 == 1, F.lit([_OWN, _LEAD_IN])).otherwise(F.lit([_OWN]))
-    parts = [pieces.withColumn("_role", F.explode(roles)).drop("_place", "_passed")]
-    if totals:
-        piece_sums = [F.sum(value).alias(name) for name, value in totals.items()]
-        sums = pieces.where(is_long).groupBy(*keys, "_piece").agg(*piece_sums)
-        so_far = Window.partitionBy(*keys).orderBy("_piece")
-        running = F.struct(*[F.sum(name).over(so_far).alias(name) for name in totals])
-        role = F.lit(_TOTALS).alias("_role")
-        parts.append(sums.select(*keys, "_piece", role, running.alias("_totals")))
-    serves_next = (F.col("_role") != _OWN).cast("int")
-    return union_tables(parts).withColumn("_piece", F.col("_piece") + serves_next)
-
-
-def _count_passed(rows: DataFrame, marks: Sequence[Row]) -> DataFrame:
-    """Add `_passed`, the number of marks at or before `_place`, by a binary search."""
+def _with_pieces(rows: DataFrame, place: Column, marks: Sequence[Row]) -> DataFrame:
+    """Add each row's `_own_piece` and the `_last_piece` that needs it, by a binary search."""
+    rows = rows.withColumns({"_place": place, "_passed": F.lit(0)})
     listed = F.lit(f"[{','.join(mark.place for mark in marks)}]")
     list_type = ArrayType(rows.schema["_place"].dataType)
-    places = F.sort_array(F.from_json(listed, list_type, _EXACT_JSON))
-    rows, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+    places, passed = F.sort_array(F.from_json(listed, list_type, _EXACT_JSON)), F.col("_passed")
     for power in reversed(range(len(marks).bit_length())):
         further = passed + 2**power
         is_passed = F.try_element_at(places, further) <= F.col("_place")
         rows = rows.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
-    return rows
+    pieces = {"_own_piece": F.shiftright(passed, 1), "_last_piece": F.shiftright(passed + 1, 1)}
+    return rows.withColumns(pieces).drop("_place", "_passed")
+
+
+def _add_earlier_totals(
+    scanned: DataFrame, long_keys: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add to each piece's totals those of the rows before it, which its window did not see."""
+    per_piece = long_keys.groupBy(*keys, "_last_piece").agg(*named(totals))
+    so_far = Window.partitionBy(*keys).orderBy("_last_piece")
+    unseen = per_piece.select(
+        *keys,
+        (F.col("_last_piece") + 1).alias("_piece"),
+        F.struct(*[F.sum(name).over(so_far).alias(name) for name in totals]).alias("_unseen"),
+    )
+    # There is one row per piece, so the number of shuffle partitions bounds this broadcast.
+    joined = lookup(scanned, F.broadcast(unseen), [*keys, "_piece"], nulls_equal=True)
+    whole = {name: F.col(name) + F.coalesce(F.col("_unseen")[name], F.lit(0)) for name in totals}
+    return joined.withColumns(whole).drop("_unseen")

@@ -29,19 +29,17 @@ def parse_keeping_text(matches: DataFrame) -> DataFrame:
     return parse_matches(matches.withColumn("scraped", F.struct(*matches.columns)))
 
 
-def is_junk(statistic: str) -> Column:
-    """After `parse_keeping_text`: whether the text is neither a number nor a missing value."""
-    return F.isnull(statistic) & null_if_missing(f"scraped.{statistic}").isNotNull()
-
-
 def with_broken_rules(matches: DataFrame, cutoff: datetime) -> DataFrame:
     """The rows unchanged, with `rules`: the names of the rules that each one breaks."""
     is_filler = F.col("opponent").eqNullSafe(BYE_OPPONENT) | F.col("date").eqNullSafe(DIVIDER_DATE)
     earned = F.when(margin() > 0, "W").when(margin() < 0, "L").otherwise("T")
 
+    def is_junk(statistic: str) -> Column:
+        return F.isnull(statistic) & null_if_missing(f"scraped.{statistic}").isNotNull()
+
     def yards_differ(pattern: str) -> Column:
-        total, passing, rushing = (F.col(pattern.format(k)) for k in ("total", "passing", "rushing"))
-        return F.abs(total - (passing + rushing)) > _YARDS_TOLERANCE
+        parts = F.col(pattern.format("passing")) + F.col(pattern.format("rushing"))
+        return F.abs(F.col(pattern.format("total")) - parts) > _YARDS_TOLERANCE
 
     rules = {
         "bad_number": any_of(map(is_junk, STATISTICS)),

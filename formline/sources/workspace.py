@@ -9,11 +9,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_tables", default=None)
 
 
@@ -56,22 +58,33 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows now, as a new Parquet table that lasts until the application ends.
 
     Unlike with `checkpoint`, later passes read only the columns they use, and Spark knows the
-    table's real size when it decides whether to broadcast it. `reader` is the session that the
-    result belongs to, by default that of `df`.
+    table's real size when it decides whether to broadcast it. A frame that this function
+    returned is not written again.
+
+    Args:
+        df: The rows.
+        reader: The session that the result belongs to, by default that of `df`.
+        partition_by: A column by whose values the table will be read one part at a time.
     """
+    if df in _materialized and not (reader or partition_by):
+        return df
     reader = reader or df.sparkSession
     path = new_folder(reader, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     if (made := _short_lived.get()) is not None:
         made.append(path)
     else:
         files, location = hadoop_path(reader, path)
         files.deleteOnExit(location)
-    return reader.read.schema(df.schema).parquet(path)
+    table = reader.read.schema(df.schema).parquet(path)
+    _materialized.add(table)
+    return table
 
 
 @contextmanager
