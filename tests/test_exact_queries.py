@@ -5,22 +5,10 @@ from __future__ import annotations
 import pytest
 
 from formline.catalog import named_queries
-from formline.sql_definitions import defined_names
-from tests.support import plain_ingest, plain_ratings
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_same_rows
+from tests.support.exact import EXACT_QUERIES, assert_exact
 from tests.support.running import ahead_of_time
 
-QUERIES = named_queries()
-PLAIN_VERSIONS = {
-    name: getattr(module, name)
-    for module in (plain_ingest, plain_ratings)
-    for name in QUERIES
-    if hasattr(module, name)
-}
-EXACT = [name for name in QUERIES if name in PLAIN_VERSIONS or name in defined_names()]
-# The ratings are solved to a millionth of a point.
-TOLERANCES = {"adjusted_ratings": 1e-7}
-
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, splitting_spark, sample_dir, awkward_dir):
@@ -28,11 +16,8 @@ def comparisons(request, spark, splitting_spark, sample_dir, awkward_dir):
 
     def compare(name, data):
         session, data_dir = inputs[data]
-        result = QUERIES[name](session, data_dir)
-        if name in PLAIN_VERSIONS:
-            assert_same_rows(result, PLAIN_VERSIONS[name](data_dir), TOLERANCES.get(name, 1e-9))
-        else:
-            assert_matches_sql(result, data_dir, name)
+        result = named_queries()[name](session, data_dir)
+        assert_exact(result, data_dir, name)
         assert data == "sample" or not result.isEmpty(), "the awkward tables test nothing here"
 
     with ahead_of_time(request, compare) as futures:
@@ -40,7 +25,7 @@ def comparisons(request, spark, splitting_spark, sample_dir, awkward_dir):
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_query_gives_the_defined_result(request, comparisons, name, data):
     comparisons[request.node.nodeid].result()
 
