@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -21,6 +22,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A nested list as one literal. `F.lit` would build an expression for each of its elements."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition is true."""
     return reduce(Column.__or__, conditions)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from formline.features.matchups import Features, build_features
 from formline.matches.inputs import read_scraped, read_teams
 from formline.models import evaluation, explanation, training, uncertainty
-from formline.models.boosting import STANDARD_BOOSTING, Boosting, fit_multi_output, training_set
+from formline.models.boosting import STANDARD_BOOSTING, Boosting, fit_multi_output
 from formline.models.store import ModelStore
+from formline.models.vectors import training_set
 from formline.schemas import SCORES
 from formline.settings import (
     BACKTEST_CUTOFF,
@@ -39,9 +40,8 @@ def score_saved_models(
     """The remaining games, rescored after the updates with models saved before them."""
     folder = new_folder(spark, "models")
     training.fit_box_score_models(_features(spark, data_dir, CUTOFF), folder, SCORES, settings)
-    entries = apply_updates(
-        starting_entries(read_scraped(spark, data_dir)), read_table(spark, data_dir, "match_updates")
-    )
+    updates = read_table(spark, data_dir, "match_updates")
+    entries = apply_updates(starting_entries(read_scraped(spark, data_dir)), updates)
     saved = ModelStore(spark, folder).load(SCORES)
     return training.score_entries(entries, read_teams(spark, data_dir), saved, RESCORE_CUTOFF)
 
