@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formline.catalog import AREAS, area_queries, named_queries, purpose
 from formline.functions.dates import todays_cutoff
+from formline.matches.nfl import nfl_teams
 from formline.models.boosting import Boosting
 from formline.plans.all_stages import run_all_stages
 from formline.plans.forecast import forecast_games
@@ -87,7 +88,9 @@ def _table_or_csv_path(spark: SparkSession, path: str) -> DataFrame | str:
     return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else path
 
 
-def _teams(spark: SparkSession, path: str) -> DataFrame:
+def _teams(spark: SparkSession, path: str | None) -> DataFrame:
+    if path is None:
+        return nfl_teams(spark)
     teams = _table_or_csv_path(spark, path)
     return read_csv(spark, path, TABLE_SCHEMAS["team_names"]) if isinstance(teams, str) else teams
 
@@ -103,7 +106,7 @@ def _parser() -> ArgumentParser:
     crawl.add_argument("--pages", required=True, help="stored pages, as Parquet")
     crawl.add_argument("--last-season", type=int, default=today.year, help="default: this year")
     crawl.add_argument("--seasons", type=int, default=SEASON_COUNT, help="default: %(default)s")
-    model.add_argument("--teams", required=True, help="the dictionary of codes and names")
+    model.add_argument("--teams", help="the dictionary of codes and names; default: the NFL's")
     model.add_argument(
         "--cutoff", type=datetime.fromisoformat, default=today, help="default: today in New York"
     )

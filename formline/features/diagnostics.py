@@ -45,7 +45,7 @@ def form_fallbacks(clean: DataFrame, cutoff: datetime) -> DataFrame:
         [*groups, "statistic"],
         "origin",
         ["recent", "history", "league"],
-        lambda origin: {"row_count": F.col(f"{origin}_count"), "mean_form": F.col(f"{origin}_mean")},
+        lambda name: {"row_count": F.col(f"{name}_count"), "mean_form": F.col(f"{name}_mean")},
     )
     return origins.where(F.col("row_count") > 0)
 
@@ -60,8 +60,8 @@ def form_window_accuracy(clean: DataFrame, windows: Sequence[int] = CANDIDATE_WI
         return {f"error_{rows}": actual - F.col(earlier_mean(name, rows)) for rows in lengths}
 
     def measures(rows: int) -> dict[str, Column]:
-        error = F.col(f"error_{rows}")
-        return {"pairs": F.count(error), "mae": F.avg(F.abs(error)), "rmse": root_mean_square(error)}
+        miss = F.col(f"error_{rows}")
+        return {"pairs": F.count(miss), "mae": F.avg(F.abs(miss)), "rmse": root_mean_square(miss)}
 
     misses = unpivot_each(history.dropna(subset="kickoff_at"), [], "statistic", STATISTICS, errors)
     every_statistic = name_list(clean.sparkSession, STATISTICS, "statistic")

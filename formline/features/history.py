@@ -62,7 +62,8 @@ def features_as_of(forecasts: DataFrame, clean: DataFrame, teams: DataFrame) ->
     questions = asked.select(either_key, "cutoff").dropna().distinct()
     own = materialize(_form_at(questions, _form_by_day(clean)))
     theirs = own.toDF("opponent_key", "cutoff", *map(of_opponent, _KNOWN_FORM))
-    answered = lookup(lookup(asked, own, ["team_key", "cutoff"]), theirs, ["opponent_key", "cutoff"])
+    answered = lookup(asked, own, ["team_key", "cutoff"])
+    answered = lookup(answered, theirs, ["opponent_key", "cutoff"])
     return answered.drop("team_key", "opponent_key").fillna(0, ["known_games", "known_games_opp"])
 
 

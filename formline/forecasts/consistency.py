@@ -20,9 +20,8 @@ def reconcile_game_forecasts(forecasts: DataFrame, teams: DataFrame) -> DataFram
     usable = with_game_keys(tidy_forecasts(forecasts), teams).dropna(
         subset=["game_key", *PREDICTED_SCORES]
     )
-    views = usable.select(
-        "run_at", *TEAM_GAME, "forecast_id", "pred_win", *named(sides_in_key_order(*PREDICTED_SCORES))
-    )
+    restated = named(sides_in_key_order(*PREDICTED_SCORES))
+    views = usable.select("run_at", *TEAM_GAME, "forecast_id", "pred_win", *restated)
     sides, claimed_wins = F.count("*"), F.sum("pred_win")
     conflict = (
         F.when((sides == 2) & (claimed_wins == 2), "both_win")

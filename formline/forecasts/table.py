@@ -40,8 +40,8 @@ def tidy_forecasts(forecasts: DataFrame) -> DataFrame:
     That is `game_date`, the weekday `day`, and the predicted outcome as `pred_win` (1 or 0) and
     `pred_result` (W or L). A tie or a missing score is no win.
     """
-    present = set(forecasts.columns)
-    return null_infinities(forecasts, [name for name in PREDICTIONS if name in present]).withColumns(
+    present = [name for name in forecasts.columns if name in PREDICTIONS]
+    return null_infinities(forecasts, present).withColumns(
         {
             "game_date": day_of("kickoff_at"),
             "day": day_label("kickoff_at"),
@@ -63,7 +63,7 @@ def write_forecast_csv(forecasts: DataFrame, folder: str) -> str:
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read one run's files, with `forecast_id` by line order. They record no `run_at`: it is null."""
+    """Read one run's files, with `forecast_id` by line order and a null `run_at`."""
     numbered = number_in_file_order(read_csv(spark, path, FORECAST_FILE_SCHEMA), "forecast_id")
     return numbered.withColumn("run_at", F.lit(None).cast("timestamp_ntz"))
 

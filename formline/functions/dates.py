@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formline.functions.columns import ColumnOrName, as_column
 
 LEAGUE_TIME_ZONE = "America/New_York"
-SECONDS_PER_DAY = 86_400
+SECONDS_PER_HOUR, SECONDS_PER_DAY = 3_600, 86_400
 
 MONTHS = (
     "january",
@@ -104,10 +104,14 @@ def first_midnight_from(moment: ColumnOrName) -> Column:
     return F.date_add(day_of(just_before), 1).cast("timestamp_ntz")
 
 
+def local_time(instant: ColumnOrName, zone: str = LEAGUE_TIME_ZONE) -> Column:
+    """The wall-clock time that it was in `zone` at a UTC time."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), as_column(instant))
+
+
 def local_midnight(instant: ColumnOrName, zone: str = LEAGUE_TIME_ZONE) -> Column:
     """The wall-clock start of the day that it was in `zone` at a UTC time."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), as_column(instant))
-    return day_of(local).cast("timestamp_ntz")
+    return day_of(local_time(instant, zone)).cast("timestamp_ntz")
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

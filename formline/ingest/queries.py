@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from formline.ingest import crawls, exports, links, schedules
-from formline.settings import LAST_SEASON
+from formline.ingest import crawls, exports, links, refetches, schedules
+from formline.settings import CUTOFF, LAST_SEASON
 from formline.sources.tables import read_for_parsing, read_table
 from formline.sources.workspace import materialize, new_folder
 
@@ -46,6 +48,16 @@ def ingest_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.ingest_new_pages(pages, new_folder(spark, "schedules")).ledger()
 
 
+def stale_schedules(spark: SparkSession, data_dir: str, now: datetime = CUTOFF) -> DataFrame:
+    """The schedules in which a game has ended since their last fetch: all the next crawl needs."""
+    return refetches.stale_schedules(read_for_parsing(spark, data_dir, "site_pages"), now)
+
+
+def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that each later fetch of a schedule added or changed, ready to be merged."""
+    return refetches.page_changes(read_for_parsing(spark, data_dir, "site_pages"))
+
+
 def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV exports in the match columns, without the malformed ones."""
     files = read_for_parsing(spark, data_dir, "match_files")

@@ -53,9 +53,9 @@ def scan_in_order(
         recent: Given the ordered window, returns new columns computed over it.
         reach: The greatest number of rows that `recent` looks back. It must not look ahead.
     """
-    rows, totals = materialize(df), totals or {}
     if not keys:
-        rows, keys = rows.withColumn("_whole", F.lit(0)), ["_whole"]
+        df, keys = df.withColumn("_whole", F.lit(0)), ["_whole"]
+    rows, totals = materialize(df), totals or {}
     marks = _sample_marks(rows, keys, order, reach)
     if not marks:
         return _scan(rows, keys, order, totals, recent).drop("_whole")

@@ -9,7 +9,7 @@ from formline.functions.games import is_played
 from formline.matches.cleaning import kept_rows
 from formline.matches.teams import spellings
 from formline.operators.frames import union_tables
-from formline.operators.keyed import dedup_keep_last, lookup
+from formline.operators.keyed import lookup
 from formline.operators.ranking import first_rows
 from formline.schemas import SCORES
 from formline.sources.workspace import materialize
@@ -17,9 +17,9 @@ from formline.sources.workspace import materialize
 
 def unknown_team_names(parsed: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team or opponent spelling that is neither a listed code nor a listed name."""
-    uses = parsed.unpivot(["season", "kickoff_at"], ["team", "opponent"], "source_column", "spelling")
     counted = (
-        uses.dropna(subset="spelling")
+        parsed.unpivot(["season", "kickoff_at"], ["team", "opponent"], "source_column", "spelling")
+        .dropna(subset="spelling")
         .groupBy("source_column", "spelling")
         .agg(
             F.count("*").alias("row_count"),
@@ -31,54 +31,64 @@ def unknown_team_names(parsed: DataFrame, teams: DataFrame) -> DataFrame:
     return lookup(counted, spellings(teams), ["spelling"], "anti")
 
 
-def resolve_team_aliases(clean: DataFrame) -> DataFrame:
+def resolve_team_aliases(clean: DataFrame, crowd: int = 16) -> DataFrame:
     """Propose a code for each opponent spelling whose games found no mirror row.
 
-    An unpaired row that says "T played `alias`" and another that says "`code` played T", with the
-    same kickoff and mirrored scores, describe the same game. Each such pair is a vote that the
-    alias means the code. The code with most votes wins, ties to the smallest.
+    An unpaired row that says "T played `alias`" (a claim) and another that says "`code` played T"
+    (a witness), with the same kickoff and mirrored scores, describe the same game. Each such pair
+    is a vote that the alias means the code. The code with most votes wins, ties to the smallest.
 
-    Very many rows can share a description, as guest sides all play under one key, so the pairs
-    are not listed. An alias's total is a sum of group sizes. Its winner either appears under one
-    of its smaller descriptions, or only under its largest, where it has one vote and must be the
-    smallest code. The largest group is thus probed for those candidates and never expanded.
+    Guest sides all play under one key, so very many rows can share a description. Pairs are only
+    listed for descriptions with at most `crowd` witnesses. The others yield just the codes that
+    could win, whose votes are then counted exactly. `crowd` never changes the result.
     """
     orphans = _orphans(clean)
-    witnesses = orphans.select(
-        F.col("row_id").alias("witness_id"),
-        F.col("team_key").alias("code"),
-        F.col("mirrored").alias("description"),
-    )
+    sizes = orphans.groupBy(F.col("mirrored").alias("description")).agg(F.count("*").alias("size"))
     # A team listed against itself in a tied game mirrors itself, and may not be its own witness.
-    not_itself = F.col("row_id") != F.col("witness_id")
-    is_own_witness = (F.col("description") == F.col("mirrored")).cast("int")
-
-    sizes = witnesses.groupBy("description").agg(F.count("*").alias("size"))
-    sized = lookup(orphans, sizes, ["description"], "inner")
-    claims = sized.select(
-        F.col("opponent_key").alias("alias"),
-        "row_id",
-        "description",
-        (F.col("size") - is_own_witness).alias("size"),
+    itself = F.when(F.col("description") == F.col("mirrored"), F.col("team_key")).alias("itself")
+    claims, witnesses = (
+        materialize(lookup(side, sizes, ["description"], "inner"))
+        for side in (
+            orphans.select(F.col("opponent_key").alias("alias"), "description", itself),
+            orphans.select("team_key", "mirrored").toDF("code", "description"),
+        )
     )
-    largest = materialize(
-        dedup_keep_last(claims, ["alias"], ["size", "row_id"], {"total_votes": F.sum("size")})
+    is_crowded = F.col("size") > crowd
+    crowded_claims, crowded_witnesses = claims.where(is_crowded), witnesses.where(is_crowded)
+    listed = lookup(claims.where(~is_crowded), witnesses.drop("size"), ["description"], "inner")
+    candidates = listed.select("alias", "code").union(
+        _contenders(crowded_claims, crowded_witnesses)
     )
-
-    smaller = lookup(claims, largest.select("row_id"), ["row_id"], "anti")
-    listed = lookup(smaller, witnesses, ["description"], "inner").withColumn("votes", F.lit(1))
-    smallest_codes = first_rows(witnesses, ["description"], ["code"], 2)
-    unlisted = lookup(largest, smallest_codes, ["description"], "inner")
-    candidates = (
-        union_tables([listed, unlisted])
-        .where(not_itself)
+    possible = lookup(candidates.distinct(), crowded_claims, ["alias"], "inner")
+    confirmed = lookup(possible, crowded_witnesses, ["description", "code"], "semi")
+    ballots = (
+        union_tables([listed, confirmed])
+        .where(~F.col("code").eqNullSafe(F.col("itself")))
         .groupBy("alias", "code")
-        .agg(F.count("votes").alias("votes"))
+        .agg(F.count("*").alias("votes"))
     )
-    probed = lookup(lookup(candidates, largest, ["alias"]), witnesses, ["description", "code"])
-    counted = probed.withColumn("votes", F.col("votes") + F.when(not_itself, 1).otherwise(0))
-    winners = first_rows(counted, ["alias"], [F.desc("votes"), "code"], 1)
-    return winners.select("alias", "code", "votes", "total_votes")
+    totals = claims.groupBy("alias").agg((F.sum("size") - F.count("itself")).alias("total_votes"))
+    winners = first_rows(ballots, ["alias"], [F.desc("votes"), "code"], 1)
+    return winners.drop("position").join(totals, "alias")
+
+
+def _contenders(claims: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """Each `alias` with the `code`s that could win by these descriptions alone.
+
+    With one vote, only a description's smallest code can win, or the next if that is the claim
+    itself. With more, the code shares two descriptions with the alias, and so is found by a join
+    on both, which few rows share. A team meets a crowded key at most once a day, so the calendar
+    bounds its descriptions.
+    """
+
+    def in_twos(rows: DataFrame, owner: str) -> DataFrame:
+        one, other = (rows.select(owner, F.col("description").alias(name)) for name in ("a", "b"))
+        return one.join(other, owner).where(F.col("a") < F.col("b"))
+
+    smallest = first_rows(witnesses.select("description", "code"), ["description"], ["code"], 2)
+    once = lookup(claims, smallest, ["description"], "inner")
+    twice = in_twos(claims, "alias").join(in_twos(witnesses, "code"), ["a", "b"])
+    return once.select("alias", "code").union(twice.select("alias", "code"))
 
 
 def _orphans(clean: DataFrame) -> DataFrame:

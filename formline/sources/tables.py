@@ -55,7 +55,7 @@ def stream_table(
 def write_dataset(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the Parquet dataset `<folder>/<name>` in place of its last version, and read it back."""
+    """Write the Parquet dataset `<folder>/<name>` in place of its last version; read it back."""
     path = f"{folder}/{name}"
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
@@ -63,7 +63,7 @@ def write_dataset(
 
 
 def write_screened(df: DataFrame, complaint: str, folder: str, name: str) -> Screened:
-    """Write the tables `verdict=accepted` and `verdict=quarantined` of `<folder>/<name>` in one pass.
+    """Write `verdict=accepted` and `verdict=quarantined` under `<folder>/<name>` in one pass.
 
     A row is quarantined if it has a value in the column `complaint`.
     """

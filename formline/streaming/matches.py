@@ -1,25 +1,17 @@
-"""The stored match table and each team's current form, fed by re-scraped entries."""
+"""The stored match table, fed by re-scraped entries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.features.form import FORM_GAMES
-from formline.matches.cleaning import parse_matches
 from formline.operators.keyed import lookup
-from formline.operators.ranking import first_rows
-from formline.schemas import ENTRY_KEY, MATCH_COLUMNS, STATISTICS, fields
+from formline.schemas import ENTRY_KEY, MATCH_COLUMNS, fields
 from formline.session import concurrently
 from formline.sources.keyed_table import KeyedTable
-from formline.sources.workspace import checkpoint
 from formline.streaming.runner import LiveTable, start_batches
-from formline.updates.entries import ENTRY_ORDER, MatchStore
+from formline.updates.entries import MatchStore
 
-_FORM = {name: f"{name}_form" for name in STATISTICS}
-_FORM_SCHEMA = (
-    f"team string, games bigint, last_kickoff_at timestamp_ntz, {fields(_FORM.values(), 'double')}"
-)
 _RECEIPT_SCHEMA = f"update_id bigint, {fields(ENTRY_KEY, 'string')}"
 
 
@@ -43,50 +35,9 @@ def stream_upsert_matches(
 
     def read() -> DataFrame:
         counts = receipts.read().groupBy(*ENTRY_KEY).agg(F.count("*").alias("updates"))
-        updated = store.read().dropna(subset="update_id")
+        updated = store.read().dropna(subset="update_id").withColumn("inserted", F.isnull("row_id"))
         return lookup(updated, counts, ENTRY_KEY, nulls_equal=True).select(
-            "update_id", "scraped_at", "updates", F.isnull("row_id").alias("inserted"), *MATCH_COLUMNS
+            "update_id", "scraped_at", "updates", "inserted", *MATCH_COLUMNS
         )
 
     return LiveTable(start_batches(updates, folder, apply, interval), read)
-
-
-def current_form(entries: DataFrame) -> DataFrame:
-    """Each team's means over its last three played games, else over all of them."""
-    played = parse_matches(entries).where(F.col("played") & F.isnotnull("kickoff_at"))
-    games = checkpoint(played.select("team", *ENTRY_ORDER, *STATISTICS))
-    overall = games.groupBy("team").agg(
-        F.count("*").alias("games"),
-        F.max("kickoff_at").alias("last_kickoff_at"),
-        *[F.avg(name).alias(name) for name in STATISTICS],
-    )
-    latest = first_rows(games, ["team"], list(map(F.desc_nulls_first, ENTRY_ORDER)), FORM_GAMES)
-    recent = latest.groupBy("team").agg(*[F.avg(name).alias(form) for name, form in _FORM.items()])
-    return overall.join(recent, "team").select(
-        "team",
-        "games",
-        "last_kickoff_at",
-        *[F.coalesce(form, name).alias(form) for name, form in _FORM.items()],
-    )
-
-
-def stream_team_form(
-    matches: DataFrame, updates: DataFrame, folder: str, interval: str | None = None
-) -> LiveTable:
-    """Keep `current_form` up to date, publishing the teams that each batch touches.
-
-    A withdrawn result lets an older game back into the form, so a team is recomputed from its
-    stored entries; a running state of its last games would not be enough.
-    """
-    store = MatchStore(matches.sparkSession, folder)
-    store.start_from(matches)
-    form = KeyedTable(matches.sparkSession, f"{folder}/form", _FORM_SCHEMA, ["team"])
-    if not form.exists():
-        form.upsert(current_form(store.read()))
-
-    def apply(batch: DataFrame, label: str) -> None:
-        store.merge(batch, label)
-        teams = batch.select("team").distinct()
-        form.upsert(current_form(store.table.rows_for(teams, ["team"])), label, remove=teams)
-
-    return LiveTable(start_batches(updates, folder, apply, interval), form.read)

@@ -62,10 +62,9 @@ def pair_sides(first: DataFrame, second: DataFrame) -> DataFrame:
     of that length, so a game's reports are compared only with their neighbours in time.
     """
     team, opponent, slot = F.col("team_key"), F.col("opponent_key"), _slot("scraped_at")
-    a = first.where(team < opponent).select("game_key", slot.alias("slot"), F.struct("*").alias("a"))
-    b = second.where(team > opponent).select(
-        "game_key", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), F.struct("*").alias("b")
-    )
+    nearby, report = F.explode(F.sequence(slot - 1, slot + 1)), F.struct("*")
+    a = first.where(team < opponent).select("game_key", slot.alias("slot"), report.alias("a"))
+    b = second.where(team > opponent).select("game_key", nearby.alias("slot"), report.alias("b"))
     gap = F.col("b.scraped_at") - F.col("a.scraped_at")
     agree = (F.col("a.team_score") == F.col("b.opponent_score")) & (
         F.col("a.opponent_score") == F.col("b.team_score")

@@ -9,7 +9,7 @@ from formline.models.boosting import STANDARD_BOOSTING, Boosting
 from formline.settings import CUTOFF, RESCORE_CUTOFF
 from formline.sources.tables import read_table, stream_table
 from formline.sources.workspace import new_folder
-from formline.streaming import matches, monitor, pages, pairing, rescoring, scoreboard
+from formline.streaming import form, matches, monitor, pages, pairing, rescoring, scoreboard
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's current three-game form, after all results and corrections."""
-    return matches.stream_team_form(
+    return form.stream_team_form(
         read_scraped(spark, data_dir), _updates(spark, data_dir), new_folder(spark, "live-form")
     ).finish()
 

@@ -10,9 +10,11 @@ from formline.features.encoding import league_mean_values
 from formline.features.matchups import team_features
 from formline.matches.inputs import read_parsed, read_scraped, read_teams
 from formline.schemas import ENTRY_KEY, SCORES, of_opponent
+from formline.session import concurrently
 from formline.settings import CUTOFF
-from formline.sources.tables import read_table
+from formline.sources.tables import read_for_parsing, read_table
 from formline.sources.workspace import new_folder
+from formline.updates import delays
 from formline.updates.entries import MatchStore
 from formline.updates.feature_store import FeatureStore
 from formline.updates.versions import write_match_versions
@@ -41,14 +43,23 @@ def match_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_features(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Stored scoring form and rest of every dated entry, after a refresh with the updates."""
     folder = new_folder(spark, "features")
-    means = league_mean_values(read_parsed(spark, data_dir), cutoff, SCORES)
-    matches = MatchStore(spark, folder)
+    matches, updates = MatchStore(spark, folder), read_table(spark, data_dir, "match_updates")
+    means, _ = concurrently(
+        spark,
+        [
+            lambda: league_mean_values(read_parsed(spark, data_dir), cutoff, SCORES),
+            lambda: matches.start_from(read_scraped(spark, data_dir)),
+        ],
+    )
     features = FeatureStore(spark, folder, read_teams(spark, data_dir), means)
-    matches.start_from(read_scraped(spark, data_dir))
-    features.start_from(matches.read())
-
-    updates = read_table(spark, data_dir, "match_updates")
-    matches.merge(updates)
+    # A frame keeps showing the store as it was when read, so the merge need not wait for it.
+    starting = matches.read()
+    concurrently(spark, [lambda: features.start_from(starting), lambda: matches.merge(updates)])
     features.refresh(matches.read(), updates)
     own = team_features(SCORES)
     return features.table.read().select(*ENTRY_KEY, "kickoff_at", *own, *map(of_opponent, own))
+
+
+def result_delays(spark: SparkSession, data_dir: str, since: datetime = CUTOFF) -> DataFrame:
+    """Hours from kickoff until scores and box scores arrive, by game day: when to run forecasts."""
+    return delays.result_delays(read_for_parsing(spark, data_dir, "match_updates"), since)

@@ -45,16 +45,27 @@ ODD_NUMBERS = (
     *("7.", ".5", "+3", "-2", "-0", " 12\t", "\x0b4\x0c", "1E1", "\N{NBSP}7", "٧", "7\n", "\x015"),
 )
 ODD_SEASONS = ("2025.0", " 2024 ", "2025.5", "next", "1677", "2261", "2147483647", "9e9")
+RECORDS = ("1-0", "4-2", "3-3-1", "0-0", None, "4-", "Oct-2", "1-2-3-4")
 ODD_WEEKS = (None, "Wild Card", "3.0", "2.5", "-1", "NA")
 DATES = (
     *("March 9", "September 7", "September 14", "September 15", "October 5", "October 31"),
     *("November 1", "November 2", "November 23", "December 3", "December 14", "January 4"),
 )
-ODD_DATES = (None, "Playoffs", "january 4", " SEPTEMBER\t 07 ", "November 31", "Sep. 7", "February 29")
+ODD_DATES = (
+    *(None, "Playoffs", "january 4", " SEPTEMBER\t 07 "),
+    *("November 31", "Sep. 7", "February 29"),
+)
 TIMES = ("1:00PM ET", "1:00PM ET", "8:20PM ET", "12:00AM ET", "2:30AM ET")
-ODD_TIMES = (None, "TBD", "1:00PM CT", "01:5pmET", "12:00PM", "0:30AM ET", "1:60PM ET", "1:00 PM ET")
+ODD_TIMES = (
+    *(None, "TBD", "1:00PM CT", "01:5pmET"),
+    *("12:00PM", "0:30AM ET", "1:60PM ET", "1:00 PM ET"),
+)
 # In New York the second run still lies on the day before.
-RUNS = (datetime(2024, 9, 10, 12), datetime(2025, 9, 15, 3, 30), datetime(2025, 11, 2, 5, 0, 0, 250))
+RUNS = (
+    datetime(2024, 9, 10, 12),
+    datetime(2025, 9, 15, 3, 30),
+    datetime(2025, 11, 2, 5, 0, 0, 250),
+)
 
 
 def write_awkward_tables(folder: Path, seed: int = 1, games: int = 420) -> None:
@@ -100,6 +111,7 @@ def _game(random: Random) -> list[Record]:
                 "date": _mostly(random, date, ODD_DATES),
                 "time": _mostly(random, time, ODD_TIMES),
                 "result": _mostly(random, result, (None, "w", "T")),
+                "record": RECORDS[gains[own][0] % len(RECORDS)],
                 "home_away": _mostly(random, "@" if own else None, ("N", "N", "", " @"), 0.2),
             }
             if random.random() < 0.8:
@@ -127,10 +139,11 @@ def _updates(random: Random, entries: list[Record]) -> list[Record]:
     lines += [side for _ in range(40) for side in _game(random)]
     updates = []
     for update_id, line in enumerate(lines):
-        since = timedelta(hours=12 * random.randrange(7), microseconds=random.choice([0, 0, 1, 7e5]))
+        hours, microseconds = 12 * random.randrange(7), random.choice([0, 0, 1, 7e5])
+        since = timedelta(hours=hours, microseconds=microseconds)
         scraped_at = datetime(2025, 11, 1, 13, 30) + since
         delay = timedelta(seconds=random.choice([0, 3600, 3601, 900_000]))
-        stamps = {"update_id": update_id, "scraped_at": scraped_at, "received_at": scraped_at + delay}
+        stamps = dict(update_id=update_id, scraped_at=scraped_at, received_at=scraped_at + delay)
         updates += [stamps | line] * random.choice([1, 1, 1, 2])
     random.shuffle(updates)
     return updates
@@ -158,7 +171,8 @@ def _files(random: Random, entries: list[Record]) -> list[Record]:
     for _ in range(14):
         columns = [*random.sample(MATCH_COLUMNS, random.randrange(3, 27)), "week", "a, (b)"]
         text = io.StringIO()
-        line_end, quoting = random.choice(["\n", "\r\n"]), random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        line_end = random.choice(["\n", "\r\n"])
+        quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
         writer.writerow([random.choice([name, page_header.get(name, name)]) for name in columns])
         for line in random.sample(entries, 8):
@@ -185,7 +199,7 @@ def _pages(random: Random, entries: list[Record]) -> list[Record]:
                     fetches.append((site + href, _mostly(random, page, failures, 0.25)))
     random.shuffle(fetches)
     return [
-        {"page_id": at, "url": url, "html": html, "fetched_at": datetime(2025, 10, random.choice([1, 2]))}
+        dict(page_id=at, url=url, html=html, fetched_at=datetime(2025, 10, random.choice([1, 2])))
         for at, (url, html) in enumerate(fetches)
     ]
 
@@ -224,6 +238,9 @@ def _schedule(random: Random, lines: list[Record]) -> str:
     for line in lines:
         shown = columns[: _mostly(random, len(columns), (3,))]
         texts = [escape(line.get(name) or "") for name in shown]
-        body += "<tr>" + "".join(_mostly(random, "<td>{}", cells, 0.02).format(text) for text in texts)
-    decoy = '<table style="display:none"><caption>Schedule &amp; Game Results<tr><th>x<tr><td>y</table>'
-    return f"{decoy}<table><caption>Schedule &#38; <b>Game</b> Results</caption>{head}{body}</table>"
+        marked_up = [_mostly(random, "<td>{}", cells, 0.02).format(text) for text in texts]
+        body += "<tr>" + "".join(marked_up)
+    return (
+        '<table style="display:none"><caption>Schedule &amp; Game Results<tr><th>x<tr><td>y</table>'
+        f"<table><caption>Schedule &#38; <b>Game</b> Results</caption>{head}{body}</table>"
+    )

@@ -8,12 +8,15 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime, timedelta
 from html.parser import HTMLParser
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from xml.etree.ElementTree import Element, SubElement
+from zoneinfo import ZoneInfo
 
 from formline.functions.text import MISSING_TOKENS
 from formline.schemas import CELL_COLUMNS, MATCH_COLUMNS, PAGE_HEADERS, SCORES
+from formline.settings import CUTOFF
 from tests.support.tables import Record, read_records
 
 _SPACE = " \t\n\v\f\r"
@@ -77,7 +80,8 @@ def schedule(html: str | None) -> tuple[list[str], list[list[str]]]:
     """The header and body rows of a page's schedule table."""
     root = _Tree(html).root
     for parent in list(root.iter()):
-        parent[:] = [e for e in parent if "display:none" not in e.get("style", "").replace(" ", "").lower()]
+        styles = {child: child.get("style", "").replace(" ", "").lower() for child in parent}
+        parent[:] = [child for child, style in styles.items() if "display:none" not in style]
     for table in root.iter("table"):
         if "Schedule & Game Results" in "".join(table.itertext()):
             rows = list(table.iter("tr"))
@@ -208,6 +212,42 @@ def stream_ingest_pages(data_dir: str) -> Iterator[tuple]:
                 yield parts[0], row_idx, page["page_id"], *cells.values(), *origin
 
 
+def _kickoff(cells: Record, season: int) -> datetime | None:
+    date = (cells["date"] or "").strip(_SPACE)
+    time = (cells["time"] or "").replace("ET", "").strip(_SPACE)
+    year = season + date.startswith(("January", "February"))
+    try:
+        return datetime.strptime(f"{date} {year} {time}", "%B %d %Y %I:%M%p")
+    except ValueError:
+        return None
+
+
+def stale_schedules(data_dir: str) -> Iterator[tuple]:
+    for parts, (*_, page), _ in _schedule_urls(data_dir):
+        fetched = page["fetched_at"].replace(tzinfo=UTC).astimezone(ZoneInfo("America/New_York"))
+        unplayed = [cells for cells in _match_cells(page["html"]) if not is_played(cells)]
+        due = [
+            kickoff
+            for kickoff in (_kickoff(cells, int(parts[2])) for cells in unplayed)
+            if kickoff and fetched.replace(tzinfo=None) < kickoff + timedelta(hours=4) <= CUTOFF
+        ]
+        if due:
+            yield parts[0], page["page_id"], page["fetched_at"], len(due), min(due)
+
+
+def page_changes(data_dir: str) -> Iterator[tuple]:
+    def entries(page: Record) -> dict[tuple, Record]:
+        return {(cells["week"], cells["opponent"]): cells for cells in _match_cells(page["html"])}
+
+    for parts, _, good in _schedule_urls(data_dir):
+        for earlier, page in pairwise(good):
+            before, origin = entries(earlier), (parts[1].upper(), parts[2])
+            for key, cells in entries(page).items():
+                if before.get(key) != cells:
+                    change = "changed" if key in before else "added"
+                    yield page["page_id"], page["fetched_at"], change, *cells.values(), *origin
+
+
 def _files(data_dir: str) -> Iterator[tuple[int, list[str], dict[int, list[str]]]]:
     """Each current file with a header: its id, its header and its accepted records by index."""
     uploads = sorted(read_records(data_dir, "match_files"), key=lambda file: file["file_id"])
@@ -259,4 +299,5 @@ def stack_match_sources(data_dir: str) -> Iterator[tuple]:
             is_whole = year is not None and year.is_integer() and -(2**31) <= year < 2**31
             groups.setdefault((source, int(year) if is_whole else None), []).append(row)
     for key, rows in groups.items():
-        yield *key, len(rows), sum(map(is_played, rows)), len({row["team"] for row in rows} - {None})
+        teams = {row["team"] for row in rows} - {None}
+        yield *key, len(rows), sum(map(is_played, rows)), len(teams)

@@ -48,7 +48,12 @@ def read_records(data_dir: str, name: str) -> list[Record]:
 
 
 def entry(
-    team: str, opponent: str | None, date: str | None, score: Any = None, other: Any = None, **cells: Any
+    team: str,
+    opponent: str | None,
+    date: str | None,
+    score: Any = None,
+    other: Any = None,
+    **cells: Any,
 ) -> Record:
     """A line of a 2025 schedule. If it has a score, all its further statistics are 1."""
     figures = dict.fromkeys(STATISTICS, None if score is None else "1")
@@ -71,4 +76,4 @@ def update(update_id: int, scraped_at: datetime, line: Record) -> Record:
 
 def team_names(spark: SparkSession, **names: str) -> DataFrame:
     """A team dictionary from code=name arguments."""
-    return table(spark, "team_names", [{"code": code, "name": name} for code, name in names.items()])
+    return table(spark, "team_names", [{"code": code, "name": names[code]} for code in names])

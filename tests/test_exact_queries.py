@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from formline.catalog import named_queries
-from tests.support.compare import assert_same_rows
+from formline.matches.inputs import read_clean
+from formline.quality.names import resolve_team_aliases
+from formline.schemas import TABLE_SCHEMAS
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exact import EXACT_QUERIES, assert_exact
 from tests.support.running import ahead_of_time
+from tests.support.tables import entry, write_table
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +36,26 @@ def test_query_gives_the_defined_result(request, comparisons, name, data):
     comparisons[request.node.nodeid].result()
 
 
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_alias_votes_are_exact_where_many_rows_describe_the_same_game(spark, tmp_path, crowd):
+    random = Random(crowd)
+
+    def game(team, opponent):
+        day, scores = random.randrange(1, 9), random.choices([0, 7], k=2)
+        return entry(team, opponent, f"October {day}", *scores)
+
+    def names(prefix):
+        return [f"{prefix}{random.randrange(40)}" for _ in range(120)]
+
+    lines = [game("GUEST", alias) for alias in [*names("Alias "), *["GUEST"] * 8]]
+    lines += [game(code, "GUEST") for code in names("T")]
+    for name in TABLE_SCHEMAS:
+        rows = [{"row_id": at} | line for at, line in enumerate(lines) if name == "match_rows"]
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    proposals = resolve_team_aliases(read_clean(spark, str(tmp_path)), crowd)
+    assert_matches_sql(proposals, str(tmp_path), "resolve_team_aliases")
+
+
 @pytest.mark.parametrize(
     "other",
     [[], [(1, 2.0), (1, 2.0)], [(1, 2.0001)], [(1, None)], [(2, 2.0)], [(1, float("nan"))]],

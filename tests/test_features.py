@@ -95,9 +95,10 @@ def test_neither_input_order_nor_later_results_change_a_rows_predictors(spark, a
 
 
 def test_unplayed_games_count_as_losses_only_in_the_overall_accuracy(spark):
-    games = [(2.0, 1.0, 7.0, 0.0), (1.0, 2.0, 0.0, 7.0), (2.0, 1.0, None, None), (1.0, 1.0, None, None)]
+    games = [(2, 1, 7, 0), (1, 2, 0, 7), (2, 1, None, None), (1, 1, None, None)]
     names = ["pred_team_score", "pred_opponent_score", "team_score", "opponent_score"]
-    assert win_accuracy(with_grades(spark.createDataFrame(games, names))).first() == (4, 2, 0.75, 1.0)
+    graded = with_grades(spark.createDataFrame(games, names))
+    assert win_accuracy(graded).first() == (4, 2, 0.75, 1.0)
 
 
 def test_queries_read_only_the_columns_they_use(spark, sample_dir, capsys):

@@ -34,7 +34,8 @@ def test_numbers_agree_with_a_plain_reading(spark, texts):
 
 
 def test_whole_numbers_must_fit_32_bits(spark):
-    cases = [("7.0", 7), ("2e3", 2000), ("7.5", None), ("-2147483648", -(2**31)), ("2147483648", None)]
+    cases = [("7.0", 7), ("2e3", 2000), ("7.5", None)]
+    cases += [("-2147483648", -(2**31)), ("2147483648", None)]
     check(spark, "t string", numbers.to_whole_number("t"), cases)
 
 

@@ -32,6 +32,10 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of,
 from tests.support.tables import entry, match_rows, table, team_names
 
 
+def csv_text(value):
+    return "" if value is None else str(value)
+
+
 def csv_records(folder):
     """The records of a CSV folder, read in file order without Spark."""
     records = []
@@ -50,7 +54,7 @@ def test_ingest_writes_matches_and_rejections_and_a_failed_crawl_changes_nothing
     written = csv_records(tmp_path / "matches")
     assert list(written[0]) == ["row_id", *MATCH_COLUMNS]
     expected = [(row[0], *row[4:]) for row in plain_ingest.ingest_matches(awkward_dir)]
-    as_text = [["" if value is None else str(value) for value in row] for row in expected]
+    as_text = [map(csv_text, row) for row in expected]
     assert_same_rows([record.values() for record in written], as_text)
 
     failed = ingest_matches(pages.where("url LIKE '%/years/%'"), str(tmp_path), 2025)
@@ -87,7 +91,7 @@ def test_all_stages_resume_after_a_stop_and_hand_over_through_files(spark, leagu
 
     report = spark.read.parquet(f"{tmp_path}/report")
     assert {row.chart for row in report.collect()} == set(CHARTS)
-    for chart, column in {"avg_score_by_team": "avg_pred_score", "wins_by_team": "pred_wins"}.items():
+    for chart, column in [("avg_score_by_team", "avg_pred_score"), ("wins_by_team", "pred_wins")]:
         shown = report.where(F.col("chart") == chart).select("label", "y")
         assert_same_rows(shown, summary.select("team", F.col(column).cast("double")))
     wins = dict(rows_of(summary.select("team", "pred_wins")))
@@ -109,7 +113,7 @@ def test_an_export_is_ordered_and_replaces_only_its_own_run(spark, awkward_dir,
     folders = sorted((tmp_path / "runs").glob("run=*"))
     for run_at, folder in zip(RUNS, folders, strict=True):
         rows = [row for row in expected if row["run_at"] == run_at]
-        as_text = [{c: "" if row[c] is None else str(row[c]) for c in FORECAST_COLUMNS} for row in rows]
+        as_text = [{name: csv_text(row[name]) for name in FORECAST_COLUMNS} for row in rows]
         assert csv_records(folder) == as_text and counts[run_at] == len(rows)
 
     export_forecasts(forecasts.orderBy("run_at", "forecast_id").limit(2), str(tmp_path))
@@ -173,3 +177,10 @@ def test_the_command_line_passes_its_options_to_the_forecast(spark, tmp_path):
     matches, teams, *others = job.call_args.args
     assert (matches, rows_of(teams)) == ("in/matches", [("AAA", "Alder Ants")])
     assert others == ["out", CUTOFF, Boosting(max_depth=4)]
+
+
+def test_the_command_line_knows_the_nfl_teams(spark):
+    with patch.object(cli, "forecast_games") as job:
+        cli.main(["forecast", "--matches", "in/matches", "--output", "out"])
+    teams = dict(rows_of(job.call_args.args[1]))
+    assert len(set(teams.values())) == 32 and teams["GNB"] == "Green Bay Packers"

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formline.operators import frames, keyed, ranking
+from formline.operators.correlation import pairwise_correlations
 from formline.operators.fixed_point import solve_fixed_point
 from formline.operators.graph import connected_components
 from formline.operators.neighbours import nearest_neighbours
@@ -105,11 +106,11 @@ def test_a_split_scan_equals_one_window(splitting_spark, keys, reach):
         return {"mean": F.avg("v").over(trailing), "back": F.lag("id", reach).over(window)}
 
     whole = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("t"), "id")
-    total = F.sum("v").over(whole.rowsBetween(Window.unboundedPreceding, -1))
-    scanned = scan_in_order(
-        df, keys, ["t", "id"], totals={"total": F.col("v")}, recent=recent, reach=reach
-    )
-    assert_same_rows(scanned, df.withColumns({"total": total} | recent(whole)))
+    earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {"sum": F.sum("v"), "values": F.count("v"), "rows": F.count("*")}
+    expected = df.withColumns({name: totals[name].over(earlier) for name in totals} | recent(whole))
+    scanned = scan_in_order(df, keys, ["t", "id"], totals=totals, recent=recent, reach=reach)
+    assert_same_rows(scanned, expected.fillna(0, "sum"))
 
 
 def test_a_hot_key_is_spread_over_tasks(splitting_spark):
@@ -133,6 +134,21 @@ def test_category_codes_follow_code_point_order(spark):
     assert_same_rows(ranking.category_codes(df, "v"), [("", 0), ("@", 1), ("N", 2), ("a", 3)])
 
 
+def test_correlations_skip_gaps_per_column_and_are_null_for_constants(spark):
+    columns = {
+        "gappy": "if(id % 3 = 0, NULL, id * id)",
+        "constant": "0.1D",
+        "void": "double(NULL)",
+        "y": "sin(id) + id",
+        "gap": "int(id % 3 = 0)",
+    }
+    df = spark.range(0, 50, 1, 4).selectExpr(*[f"{sql} {name}" for name, sql in columns.items()])
+    exact = df.toPandas()[["gappy", "y"]].corr().iat[0, 1]
+    expected = [("gappy", "y", 33, exact), ("gappy", "gap", 33, None)]
+    expected += [(x, y, n, None) for x, n in [("constant", 50), ("void", 0)] for y in ("y", "gap")]
+    assert_same_rows(pairwise_correlations(df, list(columns)[:3], ["y", "gap"]), expected)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = Random(3).sample(range(60), 60)
     star = [(500, leaf) for leaf in range(100, 140)]

@@ -39,7 +39,8 @@ def test_an_empty_table_survives_csv(spark, tmp_path):
 
 def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "mixed.csv"
-    path.write_bytes("\N{BOM}whole,gap,sp. tms,junk,void\r\n1,2,inf,7d,\r\n3,NA,.5,4,null\r\n".encode())
+    text = "\N{BOM}whole,gap,sp. tms,junk,void\r\n1,2,inf,7d,\r\n3,NA,.5,4,null\r\n"
+    path.write_bytes(text.encode())
     df = read_csv(spark, str(path))
     assert df.columns == ["whole", "gap", "sp. tms", "junk", "void"]
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "double", "string", "double"]

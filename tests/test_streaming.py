@@ -10,7 +10,8 @@ from formline.models.training import score_entries
 from formline.schemas import ENTRY_KEY, SCORES
 from formline.settings import CUTOFF, RESCORE_CUTOFF
 from formline.sources.tables import read_table, stream_table
-from formline.streaming.matches import stream_team_form, stream_upsert_matches
+from formline.streaming.form import stream_team_form
+from formline.streaming.matches import stream_upsert_matches
 from formline.streaming.monitor import stream_scrape_monitor
 from formline.streaming.pages import stream_ingest_pages
 from formline.streaming.pairing import stream_pair_sides
@@ -57,8 +58,10 @@ def test_live_pages(interrupted, awkward_dir):
 
 
 def test_live_matches(interrupted, stored, awkward_dir):
-    table = interrupted(lambda *feed: stream_upsert_matches(stored("match_rows"), *feed), "receipts")
-    assert_matches_sql(table, awkward_dir, "stream_upsert_matches")
+    def start(updates, folder):
+        return stream_upsert_matches(stored("match_rows"), updates, folder)
+
+    assert_matches_sql(interrupted(start, "receipts"), awkward_dir, "stream_upsert_matches")
 
 
 def test_live_form(interrupted, stored, awkward_dir):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from formline.forecasts.serving import publish_run, serving_table
 from formline.functions.dates import wall_clock
 from formline.ingest import crawls
-from formline.schemas import ENTRY_KEY
+from formline.ingest.refetches import page_changes
+from formline.schemas import ENTRY_KEY, MATCH_COLUMNS
 from formline.settings import CUTOFF
 from formline.sources.tables import read_table
 from formline.updates.entries import MatchStore
@@ -17,6 +18,7 @@ from formline.updates.feature_store import FeatureStore, entry_features
 from tests.support import plain_ingest
 from tests.support.awkward import RUNS
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.league import site_pages
 from tests.support.running import crash_before_commit
 from tests.support.tables import entry, match_rows, table, team_names, update
 
@@ -86,3 +88,19 @@ def test_a_refresh_rewrites_only_the_games_that_a_change_reaches(spark, tmp_path
     sides = {team + opponent for team, _, _, opponent in rewritten}
     assert sides == {"AB", "BA", "AC", "CA", "XZ", "ZX"}
     assert features.table.changed_keys("again").isEmpty()
+
+
+def test_the_changes_between_two_crawls_bring_a_store_up_to_the_second(spark, tmp_path):
+    first = [entry("AAA", "BBB", "October 5", week="1"), entry("AAA", "CCC", "October 9", week="2")]
+    second = [first[0] | {"team_score": "7"}, first[1], entry("AAA", None, "January 11", week="3")]
+    fetches = [
+        page | {"page_id": 10 * crawl + page["page_id"]}
+        for crawl, lines in enumerate([first, second])
+        for page in site_pages(lines)
+    ]
+    changes = page_changes(table(spark, "site_pages", fetches))
+    assert_same_rows(changes.select("week", "change"), [("1", "changed"), ("3", "added")])
+    store = MatchStore(spark, str(tmp_path))
+    store.start_from(match_rows(spark, first))
+    store.merge(changes.withColumnRenamed("page_id", "update_id"))
+    assert_same_rows(store.read().select(*MATCH_COLUMNS), match_rows(spark, second).drop("row_id"))
