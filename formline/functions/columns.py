@@ -1,9 +1,9 @@
-"""Helpers for accepting and naming columns."""
+"""Helpers for accepting, naming and combining columns."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -35,3 +35,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the order given."""
     return F.array_compact(F.array(*[F.when(test, label) for label, test in conditions.items()]))
+
+
+def last_true(limit: int, test: Callable[[Column], Column]) -> Column:
+    """By binary search, the greatest number up to `limit` that passes a test; 0 if none does.
+
+    The test must hold from 1 up to some number, and be false or null for all greater ones.
+    """
+    strides = F.lit([2**power for power in reversed(range(limit.bit_length()))])
+    return F.aggregate(
+        strides, F.lit(0), lambda at, stride: F.when(test(at + stride), at + stride).otherwise(at)
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from formline.functions.columns import named
+from formline.functions.columns import last_true, named
 from formline.operators.keyed import lookup, nulls_last
 from formline.sources.workspace import materialize
 
@@ -126,15 +126,13 @@ def _sample_marks(
 
 
 def _with_pieces(rows: DataFrame, place: Column, marks: Sequence[Row]) -> DataFrame:
-    """Add each row's `_own_piece` and the `_last_piece` that needs it, by a binary search."""
-    rows = rows.withColumns({"_place": place, "_passed": F.lit(0)})
+    """Add each row's `_own_piece` and the `_last_piece` that needs it; 0 without a `place`."""
+    rows, passed = rows.withColumn("_place", place), F.col("_passed")
     listed = F.lit(f"[{','.join(mark.place for mark in marks)}]")
     list_type = ArrayType(rows.schema["_place"].dataType)
-    places, passed = F.sort_array(F.from_json(listed, list_type, _EXACT_JSON)), F.col("_passed")
-    for power in reversed(range(len(marks).bit_length())):
-        further = passed + 2**power
-        is_passed = F.try_element_at(places, further) <= F.col("_place")
-        rows = rows.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    places = F.sort_array(F.from_json(listed, list_type, _EXACT_JSON))
+    search = last_true(len(marks), lambda mark: F.try_element_at(places, mark) <= F.col("_place"))
+    rows = rows.withColumn("_passed", F.when(F.isnull("_place"), 0).otherwise(search))
     pieces = {"_own_piece": F.shiftright(passed, 1), "_last_piece": F.shiftright(passed + 1, 1)}
     return rows.withColumns(pieces).drop("_place", "_passed")
 

@@ -10,8 +10,9 @@ from urllib.parse import urlparse
 import pytest
 
 from formline.matches.files import read_match_csv
+from formline.operators.sequences import MIN_PIECE_ROWS_SETTING
 from formline.schemas import MATCH_COLUMNS
-from formline.session import concurrently
+from formline.session import concurrently, session_with
 from formline.sources import workspace
 from formline.sources.csv_files import read_csv, write_csv
 from formline.sources.journal import Journal
@@ -82,6 +83,19 @@ def test_only_short_lived_tables_are_dropped_early(spark):
     assert lasting.exists() and not any(path.exists() for path in brief)
 
 
+def test_a_materialized_table_is_not_written_again(spark):
+    table = workspace.materialize(spark.range(3))
+    assert workspace.materialize(table) is table
+    assert workspace.materialize(table.where("id > 0")).inputFiles() != table.inputFiles()
+
+
+def test_a_session_with_other_options_inherits_the_rest_and_changes_nothing(splitting_spark):
+    other = session_with(splitting_spark, {"spark.sql.adaptive.enabled": "false"})
+    assert other.conf.get(MIN_PIECE_ROWS_SETTING) == "8"
+    assert other.conf.get("spark.sql.adaptive.enabled") == "false"
+    assert splitting_spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_journal_is_read_back_in_order_without_unfinished_entries(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.append({"step": 1})
@@ -90,12 +104,13 @@ def test_a_journal_is_read_back_in_order_without_unfinished_entries(spark, tmp_p
     assert journal.entries() == [{"step": 1}, {"step": 2}]
 
 
-def test_a_keyed_table_acts_like_a_dictionary_across_rebuilds(spark, tmp_path):
+@pytest.mark.parametrize("untouched_keys", [0, 20_000])
+def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path, untouched_keys):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], sort_by="k", max_changes=2)
     assert table.read().collect() == []
     changes = [
-        ({"a": 1, "b": 1, None: 1}, []),
-        ({"a": 2}, ["b", "a"]),
+        ({"a": 1, "b": 1, "d": 1, None: 1} | {str(at): at for at in range(untouched_keys)}, []),
+        ({"a": 2}, ["b", "a", "d"]),
         ({None: 3, "c": 3}, []),
         ({"b": 4}, ["c"]),
         ({}, [None, "never stored"]),
@@ -108,6 +123,8 @@ def test_a_keyed_table_acts_like_a_dictionary_across_rebuilds(spark, tmp_path):
         assert_same_rows(table.read(), expected.items())
     wanted = spark.createDataFrame([("b",), ("b",), ("c",), (None,)], "k string")
     assert rows_of(table.rows_for(wanted)) == [("b", 4)]
+    keeps_its_first_base = any("/000000000-" in path for path in table.read().inputFiles())
+    assert keeps_its_first_base == bool(untouched_keys)
 
 
 def test_a_stopped_change_is_invisible_and_a_labelled_one_applies_once(spark, tmp_path):
