@@ -22,6 +22,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def elements(array: str, names: Iterable[str]) -> list[Column]:
+    """The elements of an array column, in order, as columns of these names."""
+    column = F.col(array)
+    return [column[at].alias(name) for at, name in enumerate(names)]
+
+
 def constant(value: list, data_type: str) -> Column:
     """A nested list as one literal. `F.lit` would build an expression for each of its elements."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

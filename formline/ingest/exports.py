@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.columns import named
+from formline.functions.columns import elements
 from formline.functions.csv_text import csv_fields, csv_records
 from formline.functions.headers import column_positions, match_column_name, pick_cells
 from formline.functions.numbers import inferred_type
@@ -25,11 +25,11 @@ def load_match_files(files: DataFrame, folder: str) -> Screened:
     names = F.transform("header", lambda name: match_column_name(name))
     layouts = with_column_once(_current_files(files), "names", names)
     records = _records(layouts.withColumn("positions", column_positions("names", MATCH_COLUMNS)))
-    cells = pick_cells("fields", "positions", MATCH_COLUMNS)
-    rows = records.where(F.isnotnull("raw_record")).select(
+    aligned = records.withColumn("cells", pick_cells("fields", "positions"))
+    rows = aligned.where(F.isnotnull("raw_record")).select(
         "file_id",
         "record_idx",
-        *named({name: null_if_missing(cell) for name, cell in cells.items()}),
+        *elements("cells", MATCH_COLUMNS),
         F.when(~F.col("fits"), F.col("raw_record")).alias("raw_record"),
     )
     return write_screened(rows, "raw_record", folder, "records")

@@ -19,6 +19,9 @@ _TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, which makes a key of near-identical rows look small.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM does not compile longer methods, which wide projections can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs repeat the same stages, which can then share their compiled code.

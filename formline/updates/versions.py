@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.columns import named
+from formline.functions.columns import elements
 from formline.operators.frames import union_tables
 from formline.operators.keyed import lookup
 from formline.operators.ranking import number_rows
@@ -58,7 +58,7 @@ def match_versions(matches: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("scraped_at").alias("valid_from"),
         "valid_to",
         "changed_columns",
-        *named({name: now[at] for at, name in enumerate(_VALUES)}),
+        *elements("values", _VALUES),
     )
 
 
