@@ -33,16 +33,18 @@ def with_history(
     statistics: Sequence[str],
     windows: Sequence[int] = (FORM_GAMES,),
     order: Sequence[str] = GAME_ORDER,
+    keys: Sequence[str] = ("team_key",),
 ) -> DataFrame:
     """Add what each row's team did before it, in one pass over the team's rows.
 
     That is `prev_game_at`, and each statistic's `earlier_mean` over every trailing window and
-    over `ALL_EARLIER` rows. Windows count rows, played or not, and skip null values.
+    over `ALL_EARLIER` rows. Windows count rows, played or not, and skip null values. `order`
+    starts with the kickoff. Further `keys`, such as the season or venue, keep histories apart.
     """
     values = {name: F.col(name) / HEADROOM for name in statistics}
 
     def recent(window: WindowSpec) -> dict[str, Column]:
-        columns = {"prev_game_at": F.lag("kickoff_at").over(window)}
+        columns = {"prev_game_at": F.lag(order[0]).over(window)}
         for rows in windows:
             trailing = window.rowsBetween(-rows, -1)
             for name, value in values.items():
@@ -51,9 +53,7 @@ def with_history(
 
     totals = {f"_sum_{name}": F.sum(value) for name, value in values.items()}
     totals |= {f"_count_{name}": F.count(name) for name in statistics}
-    scanned = scan_in_order(
-        clean, ["team_key"], order, totals=totals, recent=recent, reach=max(windows)
-    )
+    scanned = scan_in_order(clean, keys, order, totals=totals, recent=recent, reach=max(windows))
     expanding = {
         earlier_mean(name, ALL_EARLIER): F.try_divide(f"_sum_{name}", f"_count_{name}") * HEADROOM
         for name in statistics

@@ -24,7 +24,8 @@ def spellings(teams: DataFrame) -> DataFrame:
 
 def canonical_key(df: DataFrame, column: str, teams: DataFrame, output: str) -> DataFrame:
     """Add `output`: the code of the team that `column` spells."""
-    return _translate(df, column, spellings(teams), output)
+    names = spellings(teams).where(F.col("spelling") != F.col("code"))
+    return _translate(df, column, names, output)
 
 
 def display_name(df: DataFrame, column: str, teams: DataFrame, output: str) -> DataFrame:

@@ -55,7 +55,7 @@ def refresh_features(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
     # A frame keeps showing the store as it was when read, so the merge need not wait for it.
     starting = matches.read()
     concurrently(spark, [lambda: features.start_from(starting), lambda: matches.merge(updates)])
-    features.refresh(matches.read(), updates)
+    features.refresh(matches.table.rows_for(updates))
     own = team_features(SCORES)
     return features.table.read().select(*ENTRY_KEY, "kickoff_at", *own, *map(of_opponent, own))
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from formline.features import queries
+from formline.features.form import ALL_EARLIER, earlier_mean, with_history
 from formline.features.matchups import matchup_features
 from formline.forecasts.grading import win_accuracy, with_grades
+from formline.matches.cleaning import parse_matches
 from formline.matches.queries import kickoff_times
 from formline.schemas import PREDICTOR_GROUPS, STATISTICS
 from formline.settings import CUTOFF
@@ -73,6 +75,13 @@ def test_context_codes_come_from_the_whole_table(column_of):
     assert (column_of("AAA", "day_code")[0], column_of("AAA", "hour")[0]) == (6, 20)
 
 
+def test_further_keys_keep_histories_apart(spark):
+    parsed = parse_matches(match_rows(spark, SCHEDULES)).where("team = 'BBB'")
+    history = with_history(parsed, ["team_score"], [1], keys=["team", "home_away"])
+    means = history.select("team_score", *[earlier_mean("team_score", n) for n in (1, ALL_EARLIER)])
+    assert_same_rows(means, [(6.0, None, None), (14.0, None, None), (16.0, 14.0, 14.0)])
+
+
 @pytest.mark.parametrize("column", ["row_id", "time", "offense_turnovers", "name"])
 def test_an_absent_input_column_is_named(spark, column):
     matches, teams = match_rows(spark, SCHEDULES), team_names(spark)

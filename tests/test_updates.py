@@ -81,7 +81,7 @@ def test_a_refresh_rewrites_only_the_games_that_a_change_reaches(spark, tmp_path
     updates = table(spark, "match_updates", changes)
     entries.merge(updates)
     for label in ("first", "again"):
-        features.refresh(entries.read(), updates, label)
+        features.refresh(entries.table.rows_for(updates), label)
     recomputed = entry_features(entries.read(), teams, means).select(*features.table.columns)
     assert_same_rows(features.table.read(), recomputed)
     rewritten = rows_of(features.table.changed_keys("first").select(*ENTRY_KEY))
