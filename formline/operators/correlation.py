@@ -1,8 +1,8 @@
 """Pearson correlations between two sets of columns, in one pass.
 
 MLlib's correlation matrix takes no missing values, and one SQL aggregate per pair costs hundreds
-of updates for each row. Here every task reduces its rows to a few sums per pair with matrix
-products, and Spark adds those up.
+of updates for each row. Here every task reduces its rows to a few moments per pair with array
+arithmetic, and Spark merges those.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.functions.numbers import clip, finite
+from formline.functions.numbers import clip, finite, varies
 from formline.operators.frames import name_list, union_tables
 
-_SUMS_SCHEMA = (
-    "x_name string, y_name string, pairs bigint, x double, y double, xx double, yy double, "
-    "xy double, x_min double, x_max double, y_min double, y_max double"
+# `x` and `y` are means. `xx`, `yy` and `xy` are sums of products of the deviations from them.
+_MOMENTS_SCHEMA = (
+    "x_name string, y_name string, pairs bigint, "
+    "x double, y double, xx double, yy double, xy double"
 )
 
 
@@ -29,47 +30,57 @@ def pairwise_correlations(df: DataFrame, xs: Sequence[str], ys: Sequence[str]) -
     A null in one of `xs` leaves the row out for that column alone; `ys` have no nulls. The
     correlation is null where either side is constant.
     """
+    every_pair = name_list(df.sparkSession, xs, "x_name").select(
+        "x_name", F.explode(F.lit(list(ys))).alias("y_name"), F.lit(0).alias("pairs")
+    )
+    # A window group has one row per task.
+    pairs, all_tasks = F.col("pairs"), Window.partitionBy("x_name", "y_name")
+
+    def gap_to_overall_mean(side: str) -> Column:
+        total = F.sum(pairs * F.col(side)).over(all_tasks)
+        return F.col(side) - F.try_divide(total, F.sum(pairs).over(all_tasks))
 
     def comoment(one: str, other: str) -> Column:
-        return F.sum(one + other) - F.sum(one) * F.try_divide(F.sum(other), F.sum("pairs"))
+        return F.sum(F.col(one + other) + pairs * F.col(f"{one}_gap") * F.col(f"{other}_gap"))
 
     spread = F.sqrt(comoment("x", "x")) * F.sqrt(comoment("y", "y"))
     pearson = clip(finite(F.try_divide(comoment("x", "y"), spread)), -1.0, 1.0)
-    both_vary = (F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))
-    every_pair = name_list(df.sparkSession, xs, "x_name").select(
-        "x_name", F.explode(F.lit(list(ys))).alias("y_name"), F.lit(0).alias("pairs")
-    )
+    both_vary = (varies("x") | (F.max("xx") > 0)) & (varies("y") | (F.max("yy") > 0))
     return (
-        union_tables([_partial_sums(df, list(xs), list(ys)), every_pair])
+        union_tables([_task_moments(df, list(xs), list(ys)), every_pair])
+        .withColumns({"x_gap": gap_to_overall_mean("x"), "y_gap": gap_to_overall_mean("y")})
         .groupBy("x_name", "y_name")
-        .agg(F.sum("pairs").alias("pairs"), F.when(both_vary, pearson).alias("correlation"))
+        .agg(F.sum(pairs).alias("pairs"), F.when(both_vary, pearson).alias("correlation"))
     )
 
 
-def _partial_sums(df: DataFrame, xs: list[str], ys: list[str]) -> DataFrame:
+def _task_moments(df: DataFrame, xs: list[str], ys: list[str]) -> DataFrame:
+    """Sums are taken relative to a task's first row, so a large offset costs no precision."""
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        origins, counts, sums = {}, dict.fromkeys(xs, 0), dict.fromkeys(xs, 0.0)
         for batch in batches:
-            all_y = batch[ys].to_numpy(float).T
             for name in xs:
-                present = batch[name].notna().to_numpy()
-                if not present.any():
-                    continue
-                x, y = batch[name].to_numpy(float)[present], all_y.compress(present, axis=1)
-                yield pd.DataFrame(
-                    {
-                        "x_name": name,
-                        "y_name": ys,
-                        "pairs": len(x),
-                        "x": x.sum(),
-                        "y": y.sum(axis=1),
-                        "xx": np.square(x).sum(),
-                        "yy": np.einsum("ij,ij->i", y, y),
-                        "xy": np.einsum("ij,j->i", y, x),
-                        "x_min": x.min(),
-                        "x_max": x.max(),
-                        "y_min": y.min(axis=1),
-                        "y_max": y.max(axis=1),
-                    }
-                )
-
-    return df.select(*dict.fromkeys(xs + ys)).mapInPandas(summarise, _SUMS_SCHEMA)
+                values = batch[[name, *ys]].to_numpy(float)[batch[name].notna()]
+                if len(values):
+                    gaps = values - origins.setdefault(name, values[0])
+                    counts[name] += len(gaps)
+                    sums[name] += np.sum([gaps, gaps * gaps, gaps * gaps[:, :1]], axis=1)
+        for name, origin in origins.items():
+            total, squares, products = sums[name]
+            shift = total / counts[name]
+            means, squares = origin + shift, squares - total * shift
+            yield pd.DataFrame(
+                {
+                    "x_name": name,
+                    "y_name": ys,
+                    "pairs": counts[name],
+                    "x": means[0],
+                    "y": means[1:],
+                    "xx": squares[0],
+                    "yy": squares[1:],
+                    "xy": (products - total * shift[0])[1:],
+                }
+            )
+
+    return df.select(*dict.fromkeys(xs + ys)).mapInPandas(summarise, _MOMENTS_SCHEMA)

@@ -136,7 +136,7 @@ def test_category_codes_follow_code_point_order(spark):
 
 def test_correlations_skip_gaps_per_column_and_are_null_for_constants(spark):
     columns = {
-        "gappy": "if(id % 3 = 0, NULL, id * id)",
+        "gappy": "if(id % 3 = 0, NULL, 1e9 + id * id)",
         "constant": "0.1D",
         "void": "double(NULL)",
         "y": "sin(id) + id",
