@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the feeds of fetched pages and re-scraped entries.
 
-A scrape can arrive days late and must still count, so no job has a watermark. What they must
-remember lives in Parquet tables beside their checkpoint, where it can grow and be queried.
+A scrape can arrive days late and must still count, so no job has a watermark on its time. What
+they must remember lives mostly in Parquet tables beside their checkpoint, where it can grow and
+be queried.
 """

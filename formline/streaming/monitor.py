@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.columns import named
+from formline.functions.dates import elapsed_seconds, wall_clock
 from formline.matches.cleaning import parse_matches
 from formline.operators.frames import has_all
 from formline.schemas import STATISTICS, fields
@@ -18,12 +19,16 @@ LATE_AFTER = timedelta(hours=1)
 
 
 def stream_scrape_monitor(
-    updates: DataFrame, folder: str, interval: str | None = None
+    updates: DataFrame, folder: str, interval: str | None = None, forget_after: str | None = None
 ) -> LiveTable:
     """Count each hour's distinct updates, and the late, undated, played and incomplete ones.
 
     An update counts in the hour of its scrape, however late it comes. Spark's state store holds
     the ids seen and one row per hour; each batch publishes the hours that it changed.
+
+    By default ids are kept for good, so the feed may come in any order. If it comes in order of
+    receipt, a `forget_after` such as "2 days" bounds the state: a row first received that long
+    before the newest can only be a redelivery, and is skipped without looking its id up.
     """
     played = F.col("played")
     kinds = {
@@ -33,10 +38,9 @@ def stream_scrape_monitor(
         "played_updates": played,
         "incomplete_updates": played & ~has_all(STATISTICS),
     }
+    flags = parse_matches(updates).select("update_id", "scraped_at", "received_at", *named(kinds))
     hours = (
-        parse_matches(updates)
-        .select("update_id", "scraped_at", *named(kinds))
-        .dropDuplicates(["update_id"])
+        _first_deliveries(flags, forget_after)
         .groupBy(F.window("scraped_at", "1 hour"))
         .agg(*[F.count_if(name).alias(name) for name in kinds])
         .select(F.col("window.start").alias("window_start"), *kinds)
@@ -44,3 +48,12 @@ def stream_scrape_monitor(
     schema = f"window_start timestamp_ntz, {fields(kinds, 'bigint')}"
     table = KeyedTable(updates.sparkSession, f"{folder}/hours", schema, ["window_start"])
     return LiveTable(start_batches(hours, folder, table.upsert, interval, "update"), table.read)
+
+
+def _first_deliveries(updates: DataFrame, forget_after: str | None) -> DataFrame:
+    if forget_after is None:
+        return updates.dropDuplicates(["update_id"])
+    # A watermark needs an instant, and a cast would read the UTC time in the session's zone.
+    receipt = F.timestamp_seconds(elapsed_seconds(wall_clock(datetime(1970, 1, 1)), "received_at"))
+    watched = updates.withColumn("receipt", receipt).withWatermark("receipt", forget_after)
+    return watched.dropDuplicates(["update_id", "receipt"]).drop("receipt")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from formline.models.boosting import Boosting
@@ -21,7 +23,7 @@ from formline.updates.entries import apply_updates, starting_entries
 from tests.support import plain_ingest
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_records
 from tests.support.running import crash_before_commit
-from tests.support.tables import read_records, write_table
+from tests.support.tables import entry, read_records, update, write_table
 
 
 @pytest.fixture
@@ -88,6 +90,21 @@ def test_live_monitor(interrupted, awkward_dir):
     assert_matches_sql(table, awkward_dir, "stream_scrape_monitor")
 
 
+def test_a_monitor_that_forgets_ids_still_counts_late_scrapes_and_no_repeats(spark, tmp_path):
+    noon, line = datetime(2025, 11, 1, 12), entry("AAA", "BBB", "October 5", 7, 3)
+    first, second, third, late = (
+        update(at, noon, line) | {"received_at": noon + timedelta(days=3 * at)} for at in range(4)
+    )
+    for part, rows in enumerate([[first, second], [third], [first, third, late]]):
+        write_table(tmp_path / "match_updates.parquet" / f"{part}.parquet", "match_updates", rows)
+        feed = stream_table(spark, str(tmp_path), "match_updates")
+        live = stream_scrape_monitor(feed, f"{tmp_path}/live", forget_after="1 day")
+        hours = live.finish()
+    assert rows_of(hours) == [(noon, 4, 3, 0, 4, 0)]
+    states = {state.operatorName: state for state in live.query.lastProgress.stateOperators}
+    assert states["dedupe"].numRowsTotal == 1
+
+
 def test_live_forecasts_equal_a_batch_rescoring(spark, interrupted, stored, awkward_dir, tmp_path):
     matches, teams = stored("match_rows"), stored("team_names")
 
