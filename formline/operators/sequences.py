@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from formline.functions.columns import last_true, named
 from formline.operators.keyed import lookup, nulls_last
+from formline.session import shuffle_partitions
 from formline.sources.workspace import materialize
 
 # Session setting: a key is not split into pieces of fewer rows than about this.
@@ -89,9 +90,8 @@ def _scan(
 
 def _piece_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key a task should take: a quarter of a shuffle partition's share."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
-    return max(smallest, math.ceil(total_rows / (4 * partitions)))
+    return max(smallest, math.ceil(total_rows / (4 * shuffle_partitions(spark))))
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:

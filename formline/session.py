@@ -8,6 +8,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -46,13 +47,23 @@ def build_session(
 def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
     """A session with the same settings except for `options`. The given one is left as it is."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **options}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        try:
             session.conf.set(key, value)
+        except AnalysisException as refusal:
+            # Joining a running session records start-up settings too, though they have no effect.
+            if not refusal.getCondition().startswith("CANNOT_MODIFY"):
+                raise
+    for key, value in options.items():
+        session.conf.set(key, value)
     return session
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 16
 ) -> list[T]:
