@@ -5,31 +5,34 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, reachable from every executor.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder, which
+    goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="formline-")
+        folder = Path(tempfile.mkdtemp(prefix="formline-")).as_uri()
+        _drop_on_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -72,18 +75,26 @@ def materialize(
         reader: The session that the result belongs to, by default that of `df`.
         partition_by: A column by whose values the table will be read one part at a time.
     """
-    if df in _materialized and not (reader or partition_by):
+    if df in _table_paths and not (reader or partition_by):
         return df
     reader = reader or df.sparkSession
     path = new_folder(reader, "table")
     df.write.parquet(path, partitionBy=partition_by)
-    if (made := _short_lived.get()) is not None:
-        made.append(path)
-    else:
-        files, location = hadoop_path(reader, path)
-        files.deleteOnExit(location)
+    _schedule_drop(reader, path)
     table = reader.read.schema(df.schema).parquet(path)
-    _materialized.add(table)
+    _table_paths[table] = path
+    return table
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and drop the tables that it made on the way."""
+    with short_lived_tables(spark):
+        table = materialize(build())
+        made, path = _short_lived.get(), _table_paths[table]
+        if path not in made:
+            return table
+        made.remove(path)
+    _schedule_drop(spark, path)
     return table
 
 
@@ -99,3 +110,16 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         for path in made:
             files, location = hadoop_path(spark, path)
             files.delete(location, True)
+
+
+def _schedule_drop(spark: SparkSession, path: str) -> None:
+    """Have a new table dropped with the enclosing short-lived block, or else on exit."""
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
+    else:
+        _drop_on_exit(spark, path)
+
+
+def _drop_on_exit(spark: SparkSession, path: str) -> None:
+    files, location = hadoop_path(spark, path)
+    files.deleteOnExit(location)

@@ -39,9 +39,17 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def tables_dir() -> str:
+    """The folder that holds the shared data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_dir: str) -> str:
     """The smallest of the shared data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(tables_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
