@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-_SLOPE_PENALTY = 0.1
+_SLOPE_PENALTY = 0.01
 _NEWTON_STEPS = 200
 
 
@@ -15,15 +16,32 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -logits))
 
 
-def fit_logistic_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
-    """The slope and intercept of the log-odds of label 1, from (value, label, count) rows.
+def _squashed(values: np.ndarray, scale: float) -> np.ndarray:
+    return values / (scale + np.abs(values))
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """A logistic curve over values squashed into (-1, 1), so that no outlier can flatten it."""
+
+    scale: float
+    slope: float
+    intercept: float
+
+    def probabilities(self, values: np.ndarray) -> np.ndarray:
+        """For each value, the probability of label 1."""
+        return sigmoid(self.slope * _squashed(values, self.scale) + self.intercept)
+
+
+def calibrate(histogram: Sequence[tuple[float, int, int]]) -> Calibration:
+    """Fit the curve to (value, label, count) rows by Newton's method.
 
     One made-up case of each label at value 0, and a light penalty on the slope, keep the answer
     finite where a label is absent or the values separate the two perfectly.
     """
     values, labels, counts = np.array([*histogram, (0, 0, 1), (0, 1, 1)], float).T
-    scale = np.sqrt(np.average(values**2, weights=counts)) or 1.0
-    inputs = np.column_stack([values / scale, np.ones_like(values)])
+    scale = np.quantile(np.abs(values), 0.5, weights=counts * labels, method="inverted_cdf") or 1.0
+    inputs = np.column_stack([_squashed(values, scale), np.ones_like(values)])
     penalty, curve = np.diag([_SLOPE_PENALTY, 1e-9]), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(inputs @ curve)
@@ -31,4 +49,4 @@ def fit_logistic_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[flo
         curvature = (inputs.T * counts * chances * (1 - chances)) @ inputs + penalty
         step = np.linalg.solve(curvature, gradient)
         curve -= step / max(1.0, np.abs(step).max())
-    return float(curve[0] / scale), float(curve[1])
+    return Calibration(float(scale), *curve.tolist())
