@@ -31,6 +31,9 @@ _CHARACTER_KINDS = (
 )
 _STATISTICS = len(_CHARACTER_KINDS) + 7
 _WIDEST_DEVIATION = 6.0
+_EXAMPLE_SCHEMA = (
+    "key long, label int, categories array<int>, words array<int>, statistics array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,8 @@ def fit_quality(
     inputs = docs.select("doc_id", "text", _categories(settings).alias("categories"))
     sample = labelled_sample(inputs, labels, settings.max_examples)
     keyed = sample.withColumn("key", F.xxhash64("doc_id", "text", "categories"))
-    columns = "key long, label int, categories array<int>, words array<int>, statistics array<double>"
-    examples = map_texts(keyed, describe, columns).dropDuplicates(["key"]).toArrow().sort_by("key")
+    distinct = map_texts(keyed, describe, _EXAMPLE_SCHEMA).dropDuplicates(["key"])
+    examples = distinct.toArrow().sort_by("key")
 
     words = examples["words"].combine_chunks()
     described = _Description(

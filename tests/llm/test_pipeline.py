@@ -33,7 +33,7 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     uses = bag(mixed)
     assert set(uses) < set(bag(unlike)) and max(uses.values()) == 3
     decoded = decode_tokens("token_ids", read_ranks(tokenizer_file(RANK_FILE))).cast("string")
-    assert bag(encoded.withColumn("text", decoded), "doc_id", "text") == bag(mixed, "doc_id", "text")
+    assert bag(encoded.select("doc_id", decoded.alias("text"))) == bag(mixed, "doc_id", "text")
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):

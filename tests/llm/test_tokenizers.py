@@ -35,8 +35,8 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def whole(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return plain.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +56,10 @@ def unigram(counter):
 
 def unigram_model(pieces):
     """A made-up model file with these (text, score, kind) pieces and no byte fallback."""
+    encoded = [(text.encode(), score, kind) for text, score, kind in [("<unk>", 0, 2), *pieces]]
     entries = [
-        b"\x0a%c%s\x15%s\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
-        for text, score, kind in [("<unk>", 0, 2), *pieces]
+        b"\x0a%c%s\x15%s\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+        for text, score, kind in encoded
     ]
     return b"".join(b"\x0a%c%s" % (len(entry), entry) for entry in entries) + AS_UNIGRAM
 
@@ -79,7 +80,7 @@ def test_odd_rows_are_each_encoded_and_decode_to_their_bytes(spark, ranks, whole
     encoded = encode_documents(table(spark, ODD_ROWS), ranks)
     rows = encoded.withColumn("decoded", decode_tokens("token_ids", ranks)).collect()
     texts = [(doc_id, text or "") for doc_id, text, _ in ODD_ROWS]
-    assert rows == [(doc_id, len(whole(text)), whole(text), text.encode()) for doc_id, text in texts]
+    assert rows == [(at, len(whole(text)), whole(text), text.encode()) for at, text in texts]
     assert encode_documents(documents(spark, []), ranks).isEmpty()
 
 

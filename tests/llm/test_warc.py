@@ -44,7 +44,8 @@ def test_the_query_gives_the_defined_result(spark, sample_dir, tmp_path):
 def test_bundles_are_plain_zstandard_and_a_record_needs_only_its_frame(spark, tmp_path):
     folder = tmp_path / "an archive"
     rows = [(number, f"https://a.test/{number}", prose(number, 200)) for number in range(60)]
-    index = write_archive(pages(spark, rows), str(folder), DATE, frame_bytes=4000, bundle_bytes=9000)
+    sizes = {"frame_bytes": 4000, "bundle_bytes": 9000}
+    index = write_archive(pages(spark, rows), str(folder), DATE, **sizes)
     bundles = sorted(folder.glob("bundles/*"))
     unpack = zstandard.ZstdDecompressor().stream_reader
     whole = b"".join(unpack(path.read_bytes(), read_across_frames=True).read() for path in bundles)
