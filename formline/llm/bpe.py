@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from formline.functions.columns import ColumnOrName
 from formline.llm.batches import map_texts
-from formline.llm.joins import id_and_text
 
 # How the rank files' vocabularies split a text before merging; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,8 +84,10 @@ def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return encoding.encode_to_numpy(text, disallowed_special=())
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """For each row, whether repeated or without an id: `doc_id`, `n_tokens` and `token_ids`.
+def encode_documents(
+    docs: DataFrame, ranks: dict[bytes, int], carried: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """For each row, repeated or without an id: the `carried` columns, `n_tokens` and `token_ids`.
 
     A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD.
     """
@@ -94,9 +95,12 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def encode(texts: list[bytes], rows: pa.RecordBatch) -> dict:
         ids = [codec.encode(text.decode(errors="replace")) for text in texts]
-        return {"doc_id": rows["doc_id"], "n_tokens": list(map(len, ids)), "token_ids": ids}
+        given = {name: rows[name] for name in carried}
+        return given | {"n_tokens": list(map(len, ids)), "token_ids": ids}
 
-    return map_texts(id_and_text(docs), encode, "doc_id long, n_tokens long, token_ids array<int>")
+    fields = [f"{name} {kind}" for name, kind in docs.select(*carried).dtypes]
+    schema = ", ".join([*fields, "n_tokens long", "token_ids array<int>"])
+    return map_texts(docs.select(*carried, "text"), encode, schema)
 
 
 def decode_tokens(token_ids: ColumnOrName, ranks: dict[bytes, int]) -> Column:

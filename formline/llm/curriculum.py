@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.llm.joins import salted_join
+from formline.llm.joins import row_key, salted_join, with_documents
 from formline.operators.keyed import guard_unique, lookup
 from formline.operators.ranking import number_rows
 from formline.operators.sequences import scan_in_order
@@ -76,9 +77,9 @@ def plan_curriculum(
     sized = docs.select(
         "doc_id",
         "source",
-        _content().alias("content"),
+        _row_key(),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("size"),
-    ).withColumn("draw", F.xxhash64("content", F.lit(seed)))
+    ).withColumn("draw", F.xxhash64("key", F.lit(seed)))
     totals = {"start": F.sum("size"), "row_number": F.count("*")}
     laid_out = materialize(scan_in_order(sized, [], ["source", "draw", "doc_id"], totals=totals))
     sources = laid_out.groupBy("source").agg(
@@ -92,7 +93,7 @@ def plan_curriculum(
     middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
     uses = uses.withColumn("due", middle).where("size > 0 AND due < target")
     sequence = _with_positions(uses, all_rates).select(
-        "row_number", "doc_id", "content", "size", "progress", *_TRAINING_ORDER
+        "row_number", "doc_id", "key", "size", "progress", *_TRAINING_ORDER
     )
     return Curriculum(
         rows.select("row_number", "doc_id", "source", "size", "source_size", "target"),
@@ -102,15 +103,29 @@ def plan_curriculum(
 
 def in_training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     """The rows of `docs` with all their columns, once per use and sorted by position."""
-    stored = docs.select("doc_id", _content().alias("content"), F.struct("*").alias("document"))
-    keyed = F.struct("doc_id", "content").alias("key")
-    stored = stored.select(keyed, "document").dropDuplicates(["key"])
-    uses = curriculum.sequence.select(keyed, *_TRAINING_ORDER)
-    return stored.join(uses, "key").orderBy(*_TRAINING_ORDER).select("document.*")
+    uses = with_documents(curriculum.sequence, docs, _row_key())
+    return uses.orderBy(*_TRAINING_ORDER).select("document.*")
 
 
-def _content() -> Column:
-    return F.xxhash64("doc_id", "source", F.isnull("source"), "text")
+def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
+    """Number a Parquet table's rows from 0 in the order in which they were written.
+
+    Spark reads a table's files in any order, so a sorted table needs this to stay usable as one.
+    Rows that do not come straight from files get numbers that rise, with gaps, in their order.
+    """
+    try:
+        place = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn(name, F.monotonically_increasing_id())
+    rows = stored.select(F.struct("*"), place.file_path, place.row_index).toDF("row", "file", "at")
+    files = scan_in_order(rows.groupBy("file").count(), [], ["file"], totals={"n": F.sum("count")})
+    numbered = F.col("row").withField(name, F.col("n") + F.col("at")).alias("row")
+    # One row per file, and Spark has already listed the files in one place.
+    return rows.join(F.broadcast(files), "file").select(numbered).select("row.*")
+
+
+def _row_key() -> Column:
+    return row_key("source", F.isnull("source"), "text")
 
 
 def _integrals(rates: Sequence) -> list:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formline.functions.columns import ColumnOrName
 from formline.operators.keyed import lookup
 from formline.session import shuffle_partitions
 from formline.sources.workspace import materialize
@@ -46,6 +47,17 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.to(docs.schema)
 
 
+def row_key(*columns: ColumnOrName) -> Column:
+    """A `key` that tells rows apart by id and some columns, even if ids are null or repeated."""
+    return F.struct("doc_id", F.xxhash64(*columns).alias("content")).alias("key")
+
+
+def with_documents(plan: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """Give each row of a plan the whole row of `docs` that has its `key`, as `document`."""
+    stored = docs.select(key, F.struct("*").alias("document")).dropDuplicates(["key"])
+    return stored.join(plan, "key")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most `max_examples` of the documents with their 0/1 `label`, drawn by a hash of the id.
 

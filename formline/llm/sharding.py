@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.columns import constant, last_true
+from formline.llm.joins import row_key, with_documents
 from formline.llm.minimax import minimax_cuts
 from formline.operators.sequences import scan_in_order
 from formline.sources.workspace import materialize
@@ -27,11 +28,30 @@ def assign_shards(
             null last. By default it is a digest of the text, which also shuffles the corpus.
         row_overhead: The bytes that a row takes besides its UTF-8 text; at least 1.
     """
+    return _plan(docs, shards, group, row_overhead).drop("key")
+
+
+def write_shards(
+    docs: DataFrame, folder: str, shards: int, group: Column | None = None, row_overhead: int = 8
+) -> None:
+    """Write the rows as `assign_shards` places them, to Parquet in a new `<folder>/shard=<n>`.
+
+    They keep all their columns, with `shard` and `slot` in place of any of those names. A shard
+    may span several files, which hold its slots in order.
+    """
+    placed = with_documents(_plan(docs, shards, group, row_overhead), docs, row_key("text"))
+    row = F.col("document").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    rows = placed.select(row.alias("row")).select("row.*")
+    rows.orderBy("shard", "slot").write.parquet(folder, partitionBy="shard")
+
+
+def _plan(docs: DataFrame, shards: int, group: Column | None, row_overhead: int) -> DataFrame:
     if shards < 1 or row_overhead < 1:
         raise ValueError("shards and row_overhead must be at least 1")
     content = F.coalesce("text", F.lit("")).cast("binary")
     sized = docs.select(
         "doc_id",
+        row_key("text"),
         (F.length(content).cast("long") + row_overhead).alias("size"),
         F.crc32(content).alias("text_crc32"),
         (F.sha2(content, 256) if group is None else group).alias("group"),
@@ -47,4 +67,4 @@ def assign_shards(
     # One row per shard.
     firsts = F.broadcast(placed.groupBy("shard").agg(F.min("row_number").alias("first_row")))
     slot = (F.col("row_number") - F.col("first_row")).alias("slot")
-    return placed.join(firsts, "shard").select("doc_id", "size", "text_crc32", "shard", slot)
+    return placed.join(firsts, "shard").select("key", "doc_id", "size", "text_crc32", "shard", slot)

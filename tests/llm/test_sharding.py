@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formline.llm import queries
 from formline.llm.minimax import Cell, Outline, even_cuts, minimax_cuts, smallest_capacity
-from formline.llm.sharding import assign_shards
+from formline.llm.sharding import assign_shards, write_shards
 from formline.llm.tables import read_documents
 from tests.llm.support import ODD_ROWS, bag, documents, table
 
@@ -84,3 +84,11 @@ def test_odd_rows_each_get_a_slot_and_an_empty_table_none(spark):
     assert bag(placed, "doc_id", "size", "text_crc32") == expected
     assert_gapless(placed.toPandas())
     assert assign_shards(documents(spark, []), 3).isEmpty()
+
+
+def test_written_shards_hold_every_row_where_it_was_placed(spark, tmp_path):
+    docs, folder = table(spark, ODD_ROWS), str(tmp_path / "shards")
+    write_shards(docs, folder, 3)
+    written, place = spark.read.parquet(folder), ("doc_id", "shard", "slot")
+    assert bag(written, *place) == bag(assign_shards(docs, 3), *place)
+    assert bag(written.drop("shard", "slot")) == bag(docs.drop("shard"))
