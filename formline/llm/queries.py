@@ -12,6 +12,7 @@ from formline.llm import settings
 from formline.llm.bpe import decode_tokens, encode_documents, read_ranks
 from formline.llm.curriculum import plan_curriculum, ramped_schedules
 from formline.llm.exact_dedup import find_exact_duplicates
+from formline.llm.fingerprints import build_lexicon, with_fingerprint
 from formline.llm.joins import salted_join
 from formline.llm.near_dedup import NearDuplicateSettings, find_near_duplicates
 from formline.llm.quality import QualitySettings, fit_quality, quality_score
@@ -77,6 +78,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint, by the lexicon of all documents."""
+    docs = read_documents(spark, data_dir)
+    return with_fingerprint(docs, build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, with a third of the labels held out."""
     docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)

@@ -7,7 +7,9 @@ from collections import Counter
 
 import pytest
 
+from formline.llm.__main__ import main
 from formline.llm.fingerprints import build_lexicon, likeness, with_fingerprint
+from formline.llm.tables import read_documents
 from tests.llm.support import ODD_ROWS, bag, documents, prose, table, words
 
 TEXTS = [prose(number) for number in range(300)]
@@ -60,3 +62,10 @@ def test_an_empty_corpus_has_an_empty_lexicon_that_still_tells_texts_apart(spark
     lexicon = build_lexicon(nothing)
     assert lexicon.isEmpty() and with_fingerprint(nothing, lexicon).isEmpty()
     assert compare(spark, lexicon, [("a b", "b a"), ("a", "b")]).tolist() == [1, 0]
+
+
+def test_the_command_line_writes_one_fingerprint_for_each_text(spark, sample_dir, tmp_path):
+    main(["fingerprints", "--data", sample_dir, "--output", f"{tmp_path}/out"])
+    docs = read_documents(spark, sample_dir)
+    found = bag(spark.read.parquet(f"{tmp_path}/out").join(docs, "doc_id"), "text", "fingerprint")
+    assert sorted(found.values()) == sorted(bag(docs, "text").values())
