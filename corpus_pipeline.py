@@ -13,10 +13,16 @@ import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formline.llm import settings
-from formline.llm.bpe import encode_documents, read_ranks
-from formline.llm.curriculum import in_training_order, plan_curriculum, ramped_schedules
+from formline.llm.bpe import decode_tokens, encode_documents, read_ranks
+from formline.llm.curriculum import (
+    in_training_order,
+    plan_curriculum,
+    ramped_schedules,
+    with_stored_order,
+)
 from formline.llm.exact_dedup import drop_exact_duplicates
 from formline.llm.near_dedup import drop_near_duplicates
 from formline.llm.tables import read_documents, read_labels
@@ -42,14 +48,16 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times to meet the weights, in training order; none without words."""
+    """Take each row with words up to three times to meet the weights, in training order."""
     schedules = ramped_schedules(docs, settings.SOURCE_WEIGHTS)
     return in_training_order(docs, plan_curriculum(docs, schedules))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its `doc_id`, `n_tokens` and `token_ids`."""
-    return encode_documents(docs, read_ranks(settings.tokenizer_file(settings.RANK_FILE)))
+    """Give every row, repeated or not, its place in training, its tokens and their checksum."""
+    ranks = read_ranks(settings.tokenizer_file(settings.RANK_FILE))
+    encoded = encode_documents(with_stored_order(docs, "sequence"), ranks, ["doc_id", "sequence"])
+    return encoded.withColumn("decoded_sha256", F.sha2(decode_tokens("token_ids", ranks), 256))
 
 
 STAGES = [
