@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+
 import corpus_pipeline
-from formline.llm.bpe import decode_tokens, read_ranks
-from formline.llm.settings import RANK_FILE, tokenizer_file
 from formline.llm.tables import read_documents
 from formline.sources.workspace import materialize
 from tests.llm.support import ODD_ROWS, bag, documents, labels, prose, table
@@ -32,12 +36,23 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     assert bag(unlike) == bag(table(spark, rows - toxic - copies - near_copies))
     uses = bag(mixed)
     assert set(uses) < set(bag(unlike)) and max(uses.values()) == 3
-    decoded = decode_tokens("token_ids", read_ranks(tokenizer_file(RANK_FILE))).cast("string")
-    assert bag(encoded.select("doc_id", decoded.alias("text"))) == bag(mixed, "doc_id", "text")
+    files = sorted(urlparse(uri).path for uri in mixed.inputFiles())
+    stored = [row for path in files for row in pq.read_table(path).to_pylist()]
+    assert bag(encoded, "sequence", "doc_id", "decoded_sha256") == Counter(
+        (at, row["doc_id"], hashlib.sha256(row["text"].encode()).hexdigest())
+        for at, row in enumerate(stored)
+    )
+
+
+def test_the_last_stage_also_takes_rows_that_were_never_stored(spark):
+    encoded = corpus_pipeline.tokenize(spark, table(spark, ODD_ROWS[:-1]), "unused")
+    in_order = [row.doc_id for row in encoded.orderBy("sequence").collect()]
+    assert in_order == [doc_id for doc_id, _, _ in ODD_ROWS[:-1]]
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, []).toDF("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "n_tokens", "token_ids"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "sequence", "n_tokens", "token_ids", "decoded_sha256"]
+    assert encoded.isEmpty()
