@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formline.functions.dates import elapsed_days
 from formline.functions.numbers import HEADROOM, clip
 from formline.matches.cleaning import GAME_ORDER, TEAM_GAME
-from formline.operators.frames import fill_fallback
+from formline.operators.frames import fill_fallback, union_tables
 from formline.operators.keyed import dedup_keep_last, guard_unique, lookup, nulls_last
 from formline.operators.sequences import scan_in_order
 from formline.schemas import of_opponent, rolling
@@ -87,11 +87,13 @@ def with_opponent(
     """Add the opponent's value of each column for the same game, and `has_opponent_row`.
 
     Of several opponent rows the last in `order` counts, so no row is ever added or lost.
-    `rows` feeds both sides of the join, so it is materialized.
+    `rows` feeds both sides of the join, so it is materialized. Rows without a game, such as all
+    the byes, go around the join rather than meet on one key.
     """
     rows = materialize(rows)
     needed = dict.fromkeys([*TEAM_GAME, *order, *columns])
-    sides = rows.where(F.isnotnull("game_key")).select(*needed)
+    games = rows.where(F.isnotnull("game_key"))
+    sides = games.select(*needed)
     last = guard_unique(dedup_keep_last(sides, TEAM_GAME, nulls_last(order)), TEAM_GAME)
     mirror = last.select(
         "game_key",
@@ -99,7 +101,8 @@ def with_opponent(
         F.lit(True).alias("has_opponent_row"),
         *[F.col(name).alias(of_opponent(name)) for name in columns],
     )
-    return lookup(rows, mirror, ["game_key", "opponent_key"])
+    paired = lookup(games, mirror, ["game_key", "opponent_key"])
+    return union_tables([paired, rows.where(F.isnull("game_key"))])
 
 
 def with_league_fallback(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:

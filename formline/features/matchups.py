@@ -19,7 +19,7 @@ from formline.matches.teams import display_name
 from formline.operators.frames import require_columns
 from formline.schemas import PREDICTORS, SCORES, STATISTICS, of_opponent, rolling
 from formline.session import concurrently
-from formline.sources.workspace import materialize
+from formline.sources.workspace import materialize, release
 
 _IDENTITY = ("row_id", "season", "week", "kickoff_at", "team_key", "opponent_key", "game_key")
 _AS_SCRAPED = ("team", "opponent", "home_away")
@@ -56,8 +56,8 @@ def matchup_features(matches: DataFrame, teams: DataFrame, cutoff: datetime) ->
 
     Raises a ValueError if an input lacks a column. The cutoff ends the period of the league means.
     """
-    rows, codes, (means,) = _encode(matches, teams, [cutoff])
-    return with_league_fallback(rows, means).select(*FEATURE_COLUMNS)
+    own, codes, (means,) = _own_features(matches, teams, [cutoff])
+    return with_league_fallback(_with_matchups(own, codes), means).select(*FEATURE_COLUMNS)
 
 
 def build_features(matches: DataFrame, teams: DataFrame, cutoff: datetime) -> Features:
@@ -69,18 +69,19 @@ def build_features_at(
     matches: DataFrame, teams: DataFrame, cutoffs: Sequence[datetime]
 ) -> list[Features]:
     """`build_features` for several cutoffs, which share all work except their league means."""
-    rows, codes, means_by_cutoff = _encode(matches, teams, cutoffs)
-    stored = materialize(rows)
+    own, codes, means_by_cutoff = _own_features(matches, teams, cutoffs)
+    stored = materialize(_with_matchups(own, codes))
+    release(own)
     return [
         Features(with_league_fallback(stored, means), cutoff, means, codes)
         for cutoff, means in zip(cutoffs, means_by_cutoff, strict=True)
     ]
 
 
-def _encode(
+def _own_features(
     matches: DataFrame, teams: DataFrame, cutoffs: Sequence[datetime]
 ) -> tuple[DataFrame, dict[str, DataFrame], list[dict[str, float]]]:
-    """Feature rows before the league fallback, the code tables, and each cutoff's league means."""
+    """Stored rows with their own form and rest, the code tables, and each cutoff's league means."""
     require_columns(matches, ["row_id"], "the match table")
     clean = clean_matches(matches, teams)
     clean = materialize(clean.select(*_IDENTITY, *_AS_SCRAPED, "target", "played", *STATISTICS))
@@ -92,8 +93,14 @@ def _encode(
             *[partial(league_mean_values, clean, cutoff) for cutoff in cutoffs],
         ],
     )
+    release(clean)
+    return own, codes, means
+
+
+def _with_matchups(own: DataFrame, codes: Mapping[str, DataFrame]) -> DataFrame:
+    """All predictors, before the league fallback."""
     paired = with_opponent(own, team_features(STATISTICS))
-    return calendar_features(with_category_codes(paired, codes)), codes, means
+    return calendar_features(with_category_codes(paired, codes))
 
 
 def both_teams_form(

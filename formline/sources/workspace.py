@@ -98,6 +98,11 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     return table
 
 
+def release(table: DataFrame) -> None:
+    """Drop a table that `materialize` returned. Nothing may read it afterwards."""
+    _drop(table.sparkSession, _table_paths.pop(table))
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Drop the tables that `materialize` makes inside the block at its end, as a stream must."""
@@ -108,8 +113,12 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for path in made:
-            files, location = hadoop_path(spark, path)
-            files.delete(location, True)
+            _drop(spark, path)
+
+
+def _drop(spark: SparkSession, path: str) -> None:
+    files, location = hadoop_path(spark, path)
+    files.delete(location, True)
 
 
 def _schedule_drop(spark: SparkSession, path: str) -> None:

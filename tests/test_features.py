@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,9 +117,18 @@ def test_queries_read_only_the_columns_they_use(spark, sample_dir, capsys):
     assert "struct<row_id:bigint,date:string,time:string,season:string>" in capsys.readouterr().out
 
 
-def test_features_need_no_python_no_cross_join_and_no_single_task(spark, sample_dir, capsys):
-    queries.prior_form(spark, sample_dir).explain()
-    queries.matchup_features(spark, sample_dir).explain()
+def test_no_stage_of_the_features_needs_python_a_cross_join_or_one_task(spark, sample_dir, capsys):
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def explaining_writer(rows):
+        rows.explain()
+        return writer_of(rows)
+
+    with patch.object(frame, "write", property(explaining_writer)):
+        queries.prior_form(spark, sample_dir).explain()
+        queries.matchup_features(spark, sample_dir).explain()
     plans = capsys.readouterr().out
-    for operator in ("EvalPython", "InPandas", "Cartesian", "NestedLoop", "SinglePartition"):
+    assert "match_rows.parquet" in plans and "Window" in plans
+    for operator in ("Python", "InPandas", "InArrow", "Cartesian", "NestedLoop", "SinglePartition"):
         assert operator not in plans
