@@ -39,6 +39,7 @@ class ScheduleStore:
             f"{folder}/schedules",
             f"{_FETCH}, header array<string>, rows array<array<string>>",
             ["url"],
+            bucket_by="url",
         )
         self._accepted = KeyedTable(spark, f"{folder}/accepted", _FETCH, ["page_id"])
         self.quarantine = KeyedTable(
@@ -55,7 +56,7 @@ class ScheduleStore:
         concurrently(
             self._spark,
             [
-                lambda: self._tables.merge(good, _newest_copy, label),
+                lambda: self._tables.upsert(self._winners(good), label),
                 lambda: self._accepted.upsert(good, label),
                 lambda: self.quarantine.upsert(parsed.dropna(subset="failure"), label),
             ],
@@ -85,9 +86,12 @@ class ScheduleStore:
         )
         return lookup(counts, stored, ["url"]).fillna(0, ["stored_rows", "played_rows"])
 
-
-def _newest_copy(tables: DataFrame) -> DataFrame:
-    return dedup_keep_last(tables, ["url"], FETCH_ORDER)
+    def _winners(self, good: DataFrame) -> DataFrame:
+        """The fetches that are their URL's newest. The stored cells are not read to find them."""
+        fetch = ["url", *FETCH_ORDER]
+        rivals = self._tables.rows_for(good).select(*fetch).union(good.select(*fetch))
+        newest = dedup_keep_last(rivals, ["url"], FETCH_ORDER)
+        return lookup(good, newest, fetch, "semi").dropDuplicates(["url"])
 
 
 def ingest_new_pages(pages: DataFrame, folder: str) -> ScheduleStore:

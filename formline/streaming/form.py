@@ -43,7 +43,7 @@ def stream_team_form(
     """
     spark = matches.sparkSession
     store = MatchStore(spark, folder)
-    digests = KeyedTable(spark, f"{folder}/digests", _DIGEST_SCHEMA, _TEAM_SEASON)
+    digests = KeyedTable(spark, f"{folder}/digests", _DIGEST_SCHEMA, _TEAM_SEASON, bucket_by="team")
     form = KeyedTable(spark, f"{folder}/form", _FORM_SCHEMA, ["team"])
     store.start_from(matches)
     if not digests.exists():

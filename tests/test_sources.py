@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from itertools import product
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
 
+from formline.league.queries import elo_ratings
 from formline.matches.files import read_match_csv
 from formline.operators.sequences import MIN_PIECE_ROWS_SETTING
 from formline.schemas import MATCH_COLUMNS
-from formline.session import concurrently, session_with
+from formline.session import build_session, concurrently, session_with
 from formline.sources import workspace
 from formline.sources.csv_files import read_csv, write_csv
 from formline.sources.journal import Journal
@@ -83,6 +84,20 @@ def test_only_short_lived_tables_are_dropped_early(spark):
     assert lasting.exists() and not any(path.exists() for path in brief)
 
 
+def test_a_job_can_keep_its_result_alone_and_release_that_later(spark):
+    steps = []
+
+    def build():
+        steps.append(workspace.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    result = workspace.materialize_only(spark, build)
+    step, kept = (Path(urlparse(table.inputFiles()[0]).path) for table in (*steps, result))
+    assert result.count() == 2 and not step.exists()
+    workspace.release(result)
+    assert not kept.exists()
+
+
 def test_a_materialized_table_is_not_written_again(spark):
     table = workspace.materialize(spark.range(3))
     assert workspace.materialize(table) is table
@@ -96,6 +111,23 @@ def test_a_session_with_other_options_inherits_the_rest_and_changes_nothing(spli
     assert splitting_spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_ratings_run_in_a_session_that_was_joined_with_other_start_up_settings(spark, awkward_dir):
+    rejoined = build_session(options={"spark.driver.memory": "7g"})
+    assert not elo_ratings(rejoined, awkward_dir).isEmpty()
+
+
+def test_a_long_journal_is_not_read_to_find_its_last_or_a_labelled_entry(spark, tmp_path):
+    writer = Journal(spark, str(tmp_path))
+    for number in range(50):
+        writer.append({"label": f"batch {number}"})
+    journal = Journal(spark, str(tmp_path))
+    with patch.object(journal, "_read", wraps=journal._read) as read:
+        assert journal.last() == {"label": "batch 49"}
+        assert journal.labelled("batch 3") == {"label": "batch 3"}
+        assert journal.labelled("batch 50") is None
+    assert read.call_count == 2
+
+
 def test_a_journal_is_read_back_in_order_without_unfinished_entries(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.append({"step": 1})
@@ -106,7 +138,7 @@ def test_a_journal_is_read_back_in_order_without_unfinished_entries(spark, tmp_p
 
 @pytest.mark.parametrize("untouched_keys", [0, 20_000])
 def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path, untouched_keys):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], sort_by="k", max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], "k", sort_by="k", max_changes=2)
     assert table.read().collect() == []
     changes = [
         ({"a": 1, "b": 1, "d": 1, None: 1} | {str(at): at for at in range(untouched_keys)}, []),
@@ -127,6 +159,21 @@ def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path
     assert keeps_its_first_base == bool(untouched_keys)
 
 
+def test_a_lookup_opens_only_its_buckets_and_merged_folders_are_retired(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], bucket_by="k", max_changes=1)
+    table.upsert(spark.range(500).selectExpr("string(id) AS k", "0 AS v"))
+    for value in range(6):
+        table.upsert(spark.range(1).selectExpr("'7' AS k", f"{value} AS v"))
+    found = table.rows_for(spark.range(1).selectExpr("'7' AS k"))
+
+    def buckets(rows):
+        return {Path(path).parent.name for path in rows.inputFiles()}
+
+    assert rows_of(found) == [("7", 5)]
+    assert len(buckets(found)) == 1 < len(buckets(table.read()))
+    assert len(list(tmp_path.glob("0*"))) <= 5 and table.read().count() == 500
+
+
 def test_a_stopped_change_is_invisible_and_a_labelled_one_applies_once(spark, tmp_path):
     def table():
         return KeyedTable(spark, f"{tmp_path}/pairs", PAIRS, ["k"])
