@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.columns import named
-from formline.functions.dates import elapsed_seconds, wall_clock
+from formline.functions.dates import day_of
 from formline.matches.cleaning import parse_matches
 from formline.operators.frames import has_all
+from formline.operators.keyed import lookup
 from formline.schemas import STATISTICS, fields
 from formline.sources.keyed_table import KeyedTable
+from formline.sources.workspace import materialize
 from formline.streaming.runner import LiveTable, start_batches
 
 LATE_AFTER = timedelta(hours=1)
 
+_SEEN_KEY = ("day", "update_id")
+_SEEN_SCHEMA = "day date, update_id bigint"
+
 
 def stream_scrape_monitor(
-    updates: DataFrame, folder: str, interval: str | None = None, forget_after: str | None = None
+    updates: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:
     """Count each hour's distinct updates, and the late, undated, played and incomplete ones.
 
-    An update counts in the hour of its scrape, however late it comes. Spark's state store holds
-    the ids seen and one row per hour; each batch publishes the hours that it changed.
-
-    By default ids are kept for good, so the feed may come in any order. If it comes in order of
-    receipt, a `forget_after` such as "2 days" bounds the state: a row first received that long
-    before the newest can only be a redelivery, and is skipped without looking its id up.
+    An update counts in the hour of its scrape, however late it comes. The stream holds no state:
+    the ids seen are stored by day of scrape, and a batch reads only those of its own days.
     """
     played = F.col("played")
     kinds = {
@@ -38,22 +39,26 @@ def stream_scrape_monitor(
         "played_updates": played,
         "incomplete_updates": played & ~has_all(STATISTICS),
     }
-    flags = parse_matches(updates).select("update_id", "scraped_at", "received_at", *named(kinds))
-    hours = (
-        _first_deliveries(flags, forget_after)
-        .groupBy(F.window("scraped_at", "1 hour"))
-        .agg(*[F.count_if(name).alias(name) for name in kinds])
-        .select(F.col("window.start").alias("window_start"), *kinds)
+    spark, schema = updates.sparkSession, f"window_start timestamp_ntz, {fields(kinds, 'bigint')}"
+    hours = KeyedTable(spark, f"{folder}/hours", schema, ["window_start"])
+    seen = KeyedTable(
+        spark, f"{folder}/seen", _SEEN_SCHEMA, _SEEN_KEY, bucket_by="day", sort_by="day"
+    )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = {name: F.sum(F.col(name).cast("bigint")) for name in kinds}
+        return rows.groupBy("window_start").agg(*named(sums)).fillna(0)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        fresh = materialize(lookup(batch, seen.rows_for(batch), _SEEN_KEY, "anti").distinct())
+        # The counts go first: once the ids are stored, a replay would find nothing new.
+        hours.merge(add_up(fresh), add_up, label)
+        seen.upsert(fresh, label)
+
+    flags = parse_matches(updates).select(
+        "update_id",
+        day_of("scraped_at").alias("day"),
+        F.window("scraped_at", "1 hour").start.alias("window_start"),
+        *named(kinds),
     )
-    schema = f"window_start timestamp_ntz, {fields(kinds, 'bigint')}"
-    table = KeyedTable(updates.sparkSession, f"{folder}/hours", schema, ["window_start"])
-    return LiveTable(start_batches(hours, folder, table.upsert, interval, "update"), table.read)
-
-
-def _first_deliveries(updates: DataFrame, forget_after: str | None) -> DataFrame:
-    if forget_after is None:
-        return updates.dropDuplicates(["update_id"])
-    # A watermark needs an instant, and a cast would read the UTC time in the session's zone.
-    receipt = F.timestamp_seconds(elapsed_seconds(wall_clock(datetime(1970, 1, 1)), "received_at"))
-    watched = updates.withColumn("receipt", receipt).withWatermark("receipt", forget_after)
-    return watched.dropDuplicates(["update_id", "receipt"]).drop("receipt")
+    return LiveTable(start_batches(flags, folder, apply, interval), hours.read)

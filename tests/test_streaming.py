@@ -90,19 +90,18 @@ def test_live_monitor(interrupted, awkward_dir):
     assert_matches_sql(table, awkward_dir, "stream_scrape_monitor")
 
 
-def test_a_monitor_that_forgets_ids_still_counts_late_scrapes_and_no_repeats(spark, tmp_path):
+def test_the_monitor_counts_late_and_shuffled_scrapes_once_without_state(spark, tmp_path):
     noon, line = datetime(2025, 11, 1, 12), entry("AAA", "BBB", "October 5", 7, 3)
     first, second, third, late = (
         update(at, noon, line) | {"received_at": noon + timedelta(days=3 * at)} for at in range(4)
     )
-    for part, rows in enumerate([[first, second], [third], [first, third, late]]):
+    for part, rows in enumerate([[late, second], [third, third], [first, late]]):
         write_table(tmp_path / "match_updates.parquet" / f"{part}.parquet", "match_updates", rows)
         feed = stream_table(spark, str(tmp_path), "match_updates")
-        live = stream_scrape_monitor(feed, f"{tmp_path}/live", forget_after="1 day")
+        live = stream_scrape_monitor(feed, f"{tmp_path}/live")
         hours = live.finish()
     assert rows_of(hours) == [(noon, 4, 3, 0, 4, 0)]
-    states = {state.operatorName: state for state in live.query.lastProgress.stateOperators}
-    assert states["dedupe"].numRowsTotal == 1
+    assert not live.query.lastProgress.stateOperators
 
 
 def test_live_forecasts_equal_a_batch_rescoring(spark, interrupted, stored, awkward_dir, tmp_path):
