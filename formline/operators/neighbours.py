@@ -1,28 +1,30 @@
-"""Exact nearest neighbours in a few dimensions, by equi-joins on a grid.
+"""Exact nearest neighbours in a few dimensions, by equi-joins down a pyramid of grids.
 
-Each query point is joined with the candidates in the two nearest cells along every axis. That
-block holds everything within the point's distance to its edge, so a point that finds enough
-candidates so close has its true nearest. The other points try again on a coarser grid. Dense
-regions are thus settled on fine cells, and only the few lonely points ever meet large ones.
+The candidates lie on a grid of their own quantiles, fine enough that no cell holds many. Every
+coarser level halves the grid along each axis, and keeps of a cell only its count, its bounding box
+and one of its points. A query starts at the top and goes down into just those cells whose box is
+within its reach, the distance inside which it already knows of enough candidates. The candidates
+themselves are joined once, by finest cell, however far out a query lies.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.operators.frames import rename_columns, union_tables
+from formline.functions.columns import constant, last_true
+from formline.operators.frames import rename_columns
 from formline.operators.keyed import lookup
 from formline.operators.ranking import first_rows
-from formline.sources.workspace import checkpoint
+from formline.sources.workspace import materialize
 
-# The first grid's fullest cell should hold about this many times the neighbours asked for.
-_CELL_FILL = 16
-_MAX_REFINEMENTS = 12
+# The finest grid has up to 2**_MAX_DEPTH cells along each axis. It is chosen so that a cell holds
+# about as many candidates as are asked for, and the fullest at most this many times more.
+_MAX_DEPTH = 10
+_CELL_FILL = 32
 
 
 def nearest_neighbours(
@@ -30,73 +32,85 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Join each query row to its `count` nearest candidates, or to all if there are fewer.
 
-    Both tables have finite coordinates in the columns `axes`, and no other column in common.
+    Both tables have finite coordinates in up to six columns `axes`, and no other column in common.
     `tie_break` is a unique column of the candidates. The result has the query's columns, the
     candidate's other columns, their Euclidean `distance` and its `position` from 1.
     """
     # Of candidates at one spot, only the first few can ever be anyone's nearest.
-    places = checkpoint(first_rows(candidates, axes, [tie_break], count).drop("position"))
-    size = places.count()
-    width, growth = _first_width(places, axes, size, _CELL_FILL * count), 2.0
-
-    pending = checkpoint(queries.select(*axes).distinct())
-    waiting, settled = pending.count(), []
-    while True:
-        near = _within_reach(pending, places, axes, width)
-        ranked = checkpoint(first_rows(near, axes, ["distance", tie_break], count))
-        complete = ranked.where(F.col("position") == min(count, size)).select(*axes)
-        settled.append(lookup(ranked, complete, axes, "semi"))
-        pending = checkpoint(lookup(pending, complete, axes, "anti"))
-        waited, waiting = waiting, pending.count()
-        if not waiting or not size:
-            return lookup(queries, union_tables(settled), axes, "inner")
-        # Empty space up to a far outlier is crossed in ever longer strides.
-        growth = 2.0 if waiting < waited else 2 * growth
-        width *= growth
-
-
-def _cell(indexes: Sequence[Column]) -> Column:
-    """A cell's id. Should two cells share one, that only adds candidates to be measured."""
-    return F.xxhash64(*indexes)
-
-
-def _home_cell(axes: Sequence[str], width: float) -> Column:
-    return _cell([F.floor(F.col(axis) / width) for axis in axes])
-
-
-def _first_width(places: DataFrame, axes: Sequence[str], size: int, fill: int) -> float:
-    """A cell width guessed from the quartiles, then narrowed while some cell is overfull."""
-    if not size:
-        return 1.0
-    quartiles = places.agg(*[F.percentile_approx(axis, [0.25, 0.75], 100) for axis in axes]).first()
-    spread = max(high - low for low, high in quartiles)
-    width = (spread if 0 < spread < math.inf else 1.0) * (12 * fill / size) ** (1 / len(axes))
-    for _ in range(_MAX_REFINEMENTS):
-        fullest = places.groupBy(_home_cell(axes, width)).count().agg(F.max("count")).first()[0]
-        if fullest <= 4 * fill:
+    places = materialize(first_rows(candidates, axes, [tie_break], count).drop("position"))
+    places, depth = on_grid(places, axes, count)
+
+    top = {"_cell": F.lit(0).cast("long"), "_reach": F.lit(math.inf)}
+    frontier = queries.select(*axes).distinct().withColumns(top)
+    for cells in _pyramid(places, axes, depth):
+        frontier = _descend(frontier, cells, axes, count)
+
+    theirs = {axis: f"_their_{axis}" for axis in axes}
+    distance = _length(F.col(axis) - F.col(other) for axis, other in theirs.items())
+    pairs = frontier.join(rename_columns(places, theirs), "_cell").withColumn("distance", distance)
+    near = pairs.where("distance <= _reach").drop("_cell", "_reach", *theirs.values())
+    return lookup(queries, first_rows(near, axes, ["distance", tie_break], count), axes, "inner")
+
+
+def on_grid(places: DataFrame, axes: Sequence[str], count: int) -> tuple[DataFrame, int]:
+    """The places with their finest `_cell`, and the number of levels down to it."""
+    shares = constant([step / 2**_MAX_DEPTH for step in range(1, 2**_MAX_DEPTH)], "array<double>")
+    size, *edges = places.agg(F.count("*"), *[F.percentile_approx(a, shares) for a in axes]).first()
+    ranks = {f"_rank_{axis}": _rank(axis, listed or []) for axis, listed in zip(axes, edges)}
+    # With the ranks' bits interleaved, a cell's number begins with those of the cells above it.
+    code = sum(
+        F.shiftleft(F.getbit(rank, F.lit(bit)).cast("long"), bit * len(axes) + at)
+        for at, rank in enumerate(ranks)
+        for bit in range(_MAX_DEPTH)
+    )
+    coded = materialize(places.withColumns(ranks).withColumn("_cell", code).drop(*ranks))
+
+    even_depth = math.floor(math.log2(max(size / count, 1)) / len(axes))
+    for depth in range(min(max(even_depth, 1), _MAX_DEPTH), _MAX_DEPTH + 1):
+        gridded = coded.withColumn("_cell", F.shiftright("_cell", (_MAX_DEPTH - depth) * len(axes)))
+        if gridded.groupBy("_cell").count().where(F.col("count") > _CELL_FILL * count).isEmpty():
             break
-        width *= (fill / fullest) ** (1 / len(axes))
-    return width
+    return gridded, depth
 
 
-def _within_reach(
-    points: DataFrame, places: DataFrame, axes: Sequence[str], width: float
-) -> DataFrame:
-    """For each point, every candidate that is nearer than the edge of its block of cells."""
-    scaled = [F.col(axis) / width for axis in axes]
-    block = product(*[(F.floor(value - 0.5), F.floor(value + 0.5)) for value in scaled])
-    off_centre = F.array_max(F.array(*[F.abs(value - F.rint(value)) for value in scaled]))
-    probes = points.select(
+def _rank(axis: str, edges: list[float]) -> Column:
+    listed = constant(edges, "array<double>")
+    return last_true(2**_MAX_DEPTH - 1, lambda at: F.try_element_at(listed, at) <= F.col(axis))
+
+
+def _length(gaps: Iterable[Column]) -> Column:
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
+def _pyramid(places: DataFrame, axes: Sequence[str], depth: int) -> list[DataFrame]:
+    """From the top level down, every `_child` of a `_cell` with its size, box and one point."""
+    corners = [F.struct(*axes).alias(name) for name in ("_low", "_high", "_point")]
+    levels = [places.select("_cell", F.lit(1).alias("_size"), *corners)]
+    for _ in range(depth):
+        cells = levels[-1].groupBy(F.col("_cell").alias("_child"))
+        cells = cells.agg(
+            F.sum("_size").alias("_size"),
+            F.struct(*[F.min(F.col("_low")[axis]).alias(axis) for axis in axes]).alias("_low"),
+            F.struct(*[F.max(F.col("_high")[axis]).alias(axis) for axis in axes]).alias("_high"),
+            F.min_by("_point", F.xxhash64("_point")).alias("_point"),
+        )
+        levels.append(materialize(cells.withColumn("_cell", F.shiftright("_child", len(axes)))))
+    return levels[:0:-1]
+
+
+def _descend(frontier: DataFrame, cells: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
+    """Replace each query's cells by their children within its newly tightened `_reach`."""
+    sides = [(F.col("_low")[a] - F.col(a), F.col(a) - F.col("_high")[a]) for a in axes]
+    farthest = _length(F.least(*gaps) for gaps in sides)
+    measured = frontier.join(cells, "_cell").select(
         *axes,
-        (width * (1 - 1e-9 - off_centre)).alias("_reach"),
-        F.explode(F.array_distinct(F.array(*map(_cell, block)))).alias("_cell"),
-    )
-    theirs = {axis: f"_their_{axis}" for axis in axes}
-    gridded = rename_columns(places.withColumn("_cell", _home_cell(axes, width)), theirs)
-    gaps = [F.col(axis) - F.col(other) for axis, other in theirs.items()]
-    return (
-        probes.join(gridded, "_cell")
-        .withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
-        .where(F.col("distance") <= F.col("_reach"))
-        .drop("_cell", "_reach", *theirs.values())
+        F.col("_child").alias("_cell"),
+        F.least("_reach", F.when(F.col("_size") >= count, farthest)).alias("_reach"),
+        _length(F.greatest(*gaps, F.lit(0.0)) for gaps in sides).alias("_nearest"),
+        _length(F.col(axis) - F.col("_point")[axis] for axis in axes).alias("_known"),
     )
+    own = Window.partitionBy(*axes).orderBy("_known")
+    own = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reach = F.least(F.min("_reach").over(own), F.nth_value("_known", count).over(own))
+    tightened = measured.where("_nearest <= _reach").withColumn("_reach", reach)
+    return tightened.where("_nearest <= _reach").drop("_nearest", "_known")

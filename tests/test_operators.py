@@ -15,7 +15,7 @@ from formline.operators import frames, keyed, ranking
 from formline.operators.correlation import pairwise_correlations
 from formline.operators.fixed_point import solve_fixed_point
 from formline.operators.graph import connected_components
-from formline.operators.neighbours import nearest_neighbours
+from formline.operators.neighbours import nearest_neighbours, on_grid
 from formline.operators.sequences import scan_in_order
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -189,3 +189,11 @@ def test_neighbours_are_exact_with_copies_and_outliers(spark, size):
         )
     ]
     assert_same_rows(found.select("query", "position", "place", "distance"), expected)
+
+
+def test_far_outliers_put_no_large_share_of_the_candidates_on_one_join_key(spark):
+    cloud = spark.range(20_000).selectExpr("randn(1) AS x", "x + 0.2 * randn(2) AS y")
+    places = cloud.union(spark.createDataFrame([(1e9, 0.0), (-3.0, 1e300)]))
+    gridded, _ = on_grid(places, ["x", "y"], count=5)
+    fullest, total = gridded.groupBy("_cell").count().agg(F.max("count"), F.sum("count")).first()
+    assert total == 20_002 and fullest < total / 100
