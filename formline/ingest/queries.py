@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formline.ingest import crawls, exports, links, refetches, schedules
 from formline.settings import CUTOFF, LAST_SEASON
 from formline.sources.tables import read_for_parsing, read_table
-from formline.sources.workspace import materialize, new_folder
+from formline.sources.workspace import new_folder
 
 
 def season_pages(spark: SparkSession, data_dir: str, last_season: int = LAST_SEASON) -> DataFrame:
@@ -37,9 +37,8 @@ def schedule_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_pages(spark: SparkSession, data_dir: str, last_season: int = LAST_SEASON) -> DataFrame:
     """Linked team pages that gave no schedule, and why: the work list for fetching again."""
     pages = read_for_parsing(spark, data_dir, "site_pages")
-    found = materialize(links.team_links(pages, last_season))
-    outcomes = links.link_outcomes(found, links.follow_links(found, pages))
-    return links.rejected_pages(materialize(outcomes.dropna(subset="failure")), pages)
+    found = links.team_links(pages, last_season)
+    return links.rejected_pages(links.follow_links(found, links.parse_team_pages(pages)))
 
 
 def ingest_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from formline.functions.dates import local_time, wall_clock
 from formline.functions.urls import schedule_season, team_from_url
 from formline.ingest.crawls import parse_schedule_fetches
 from formline.ingest.links import FETCH_ORDER, current_copies
-from formline.ingest.schedules import extract_table, schedule_rows
+from formline.ingest.schedules import schedule_rows
 from formline.matches.cleaning import parse_matches
 from formline.operators.keyed import dedup_keep_last, lookup
 from formline.operators.sequences import scan_in_order
@@ -26,13 +26,15 @@ _LINE = ("week", "opponent")
 
 
 def stale_schedules(pages: DataFrame, now: datetime) -> DataFrame:
-    """Schedule URLs whose current copy lacks the results of games that have ended since its fetch.
+    """Schedule URLs whose newest good fetch lacks the results of games that have ended since.
 
-    Only these need fetching again. Seasons that were over before the fetch are not even parsed.
+    Only these need fetching again. A later fetch that failed brought no result, so it does not
+    count. URLs that never gave a schedule are the business of `rejected_pages`.
     """
+    good = _good_fetches(pages)
     still_running = schedule_season("url") >= F.year("fetched_at") - 1
-    copies = current_copies(pages).where(still_running).select("page_id")
-    tables = extract_table(lookup(pages, copies, ["page_id"], "semi"))
+    copies = current_copies(good).where(still_running).select("page_id")
+    tables = lookup(good, copies, ["page_id"], "semi")
     games = parse_matches(_with_team_and_season(schedule_rows(tables, ["url", *FETCH_ORDER])))
     ended_at = F.col("kickoff_at") + F.lit(GAME_LENGTH)
     ended_since = (local_time("fetched_at") < ended_at) & (ended_at <= wall_clock(now))
@@ -48,7 +50,7 @@ def page_changes(pages: DataFrame) -> DataFrame:
 
     With `page_id` as their `update_id`, the rows can be merged into a `MatchStore`.
     """
-    tables = materialize(parse_schedule_fetches(pages).where(F.isnull("failure")))
+    tables = _good_fetches(pages)
     fetches = scan_in_order(
         tables.select("url", *FETCH_ORDER),
         ["url"],
@@ -73,6 +75,10 @@ def page_changes(pages: DataFrame) -> DataFrame:
     )
 
 
+def _good_fetches(pages: DataFrame) -> DataFrame:
+    return materialize(parse_schedule_fetches(pages).where(F.isnull("failure")))
+
+
 def _with_team_and_season(rows: DataFrame) -> DataFrame:
     season = schedule_season("url").cast("string")
     return rows.withColumns({"team": team_from_url("url"), "season": season})

@@ -223,7 +223,8 @@ def _kickoff(cells: Record, season: int) -> datetime | None:
 
 
 def stale_schedules(data_dir: str) -> Iterator[tuple]:
-    for parts, (*_, page), _ in _schedule_urls(data_dir):
+    newest_good = [(parts, good[-1]) for parts, _, good in _schedule_urls(data_dir) if good]
+    for parts, page in newest_good:
         fetched = page["fetched_at"].replace(tzinfo=UTC).astimezone(ZoneInfo("America/New_York"))
         unplayed = [cells for cells in _match_cells(page["html"]) if not is_played(cells)]
         due = [

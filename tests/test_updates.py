@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import functions as F
@@ -9,16 +11,17 @@ from pyspark.sql import functions as F
 from formline.forecasts.serving import publish_run, serving_table
 from formline.functions.dates import wall_clock
 from formline.ingest import crawls
-from formline.ingest.refetches import page_changes
+from formline.ingest.refetches import page_changes, stale_schedules
 from formline.schemas import ENTRY_KEY, MATCH_COLUMNS
 from formline.settings import CUTOFF
+from formline.sources.keyed_table import KeyedTable
 from formline.sources.tables import read_table
 from formline.updates.entries import MatchStore
 from formline.updates.feature_store import FeatureStore, entry_features
 from tests.support import plain_ingest
 from tests.support.awkward import RUNS
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.league import site_pages
+from tests.support.league import schedule_page, site_pages
 from tests.support.running import crash_before_commit
 from tests.support.tables import entry, match_rows, table, team_names, update
 
@@ -104,3 +107,39 @@ def test_the_changes_between_two_crawls_bring_a_store_up_to_the_second(spark, tm
     store.start_from(match_rows(spark, first))
     store.merge(changes.withColumnRenamed("page_id", "update_id"))
     assert_same_rows(store.read().select(*MATCH_COLUMNS), match_rows(spark, second).drop("row_id"))
+
+
+def test_a_batch_for_one_team_reads_only_its_own_and_its_opponents_buckets(spark, tmp_path):
+    lines = [entry(f"T{at}", f"T{at ^ 1}", "October 5", 7, 7) for at in range(40)]
+    entries = MatchStore(spark, str(tmp_path))
+    features = FeatureStore(spark, str(tmp_path), team_names(spark), {"team_score": 20.0})
+    entries.start_from(match_rows(spark, lines))
+    features.start_from(entries.read())
+    updates = table(spark, "match_updates", [update(1, CUTOFF, lines[0] | {"team_score": "9"})])
+    opened, scan = set(), KeyedTable._scan
+
+    def noting_buckets(*arguments):
+        rows = scan(*arguments)
+        opened.update(Path(path).parent.name for path in rows.inputFiles())
+        return rows
+
+    with patch.object(KeyedTable, "_scan", noting_buckets):
+        entries.merge(updates)
+        features.refresh(entries.table.rows_for(updates))
+    assert 1 <= len(opened) <= 2
+    assert features.table.read().where("team_score = 9").count() == 1
+
+
+def test_a_schedule_stays_due_when_its_newest_fetch_failed(spark):
+    early, late = datetime(2025, 10, 1), datetime(2025, 10, 9)
+    unplayed = schedule_page([entry("AAA", "BBB", "October 5")])
+    played = schedule_page([entry("BBB", "AAA", "October 5", 3, 7)])
+    failed, refreshed = (f"https://league.test/teams/{code}/2025.htm" for code in ("aaa", "bbb"))
+    fetches = [
+        {"page_id": 1, "url": failed, "fetched_at": early, "html": unplayed},
+        {"page_id": 2, "url": failed, "fetched_at": late, "html": "<h1>Too many requests</h1>"},
+        {"page_id": 3, "url": refreshed, "fetched_at": early, "html": unplayed},
+        {"page_id": 4, "url": refreshed, "fetched_at": late, "html": played},
+    ]
+    due = stale_schedules(table(spark, "site_pages", fetches), CUTOFF)
+    assert rows_of(due) == [(failed, 1, early, 1, datetime(2025, 10, 5, 13))]
