@@ -39,8 +39,9 @@ def resolve_team_aliases(clean: DataFrame, crowd: int = 16) -> DataFrame:
     is a vote that the alias means the code. The code with most votes wins, ties to the smallest.
 
     Guest sides all play under one key, so very many rows can share a description. Pairs are only
-    listed for descriptions with at most `crowd` witnesses. The others yield just the codes that
-    could win, whose votes are then counted exactly. `crowd` never changes the result.
+    listed for descriptions with at most `crowd` witnesses, and for aliases and codes with so long
+    a history that listing is cheaper. The others yield just the codes that could win, whose votes
+    are then counted exactly. `crowd` never changes the result.
     """
     orphans = _orphans(clean)
     sizes = orphans.groupBy(F.col("mirrored").alias("description")).agg(F.count("*").alias("size"))
@@ -54,8 +55,16 @@ def resolve_team_aliases(clean: DataFrame, crowd: int = 16) -> DataFrame:
         )
     )
     is_crowded = F.col("size") > crowd
-    crowded_claims, crowded_witnesses = claims.where(is_crowded), witnesses.where(is_crowded)
-    listed = lookup(claims.where(~is_crowded), witnesses.drop("size"), ["description"], "inner")
+    many_claims, many_witnesses = claims.where(is_crowded), witnesses.where(is_crowded)
+    long_claims, crowded_claims = _part_by_history(many_claims, "alias", many_witnesses)
+    long_witnesses, crowded_witnesses = _part_by_history(many_witnesses, "code", many_claims)
+    listed = union_tables(
+        lookup(ours, theirs.drop("size"), ["description"], "inner")
+        for ours, theirs in (
+            (claims.where(~is_crowded).unionByName(long_claims), witnesses),
+            (crowded_claims, long_witnesses),
+        )
+    )
     candidates = listed.select("alias", "code").union(
         _contenders(crowded_claims, crowded_witnesses)
     )
@@ -72,13 +81,22 @@ def resolve_team_aliases(clean: DataFrame, crowd: int = 16) -> DataFrame:
     return winners.drop("position").join(totals, "alias")
 
 
+def _part_by_history(rows: DataFrame, owner: str, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose owner has more pairs of rows than matches among `others`; then the rest."""
+    partners = others.groupBy("description").agg(F.count("*").alias("partners"))
+    matched = materialize(lookup(rows, partners, ["description"], "inner"))
+    is_long = F.count("*") * (F.count("*") - 1) / 2 > F.sum("partners")
+    owners = matched.groupBy(owner).agg(is_long.alias("is_long")).where("is_long")
+    marked = materialize(lookup(matched.drop("partners"), owners, [owner]))
+    return tuple(marked.where(test).drop("is_long") for test in ("is_long", "is_long IS NULL"))
+
+
 def _contenders(claims: DataFrame, witnesses: DataFrame) -> DataFrame:
     """Each `alias` with the `code`s that could win by these descriptions alone.
 
     With one vote, only a description's smallest code can win, or the next if that is the claim
     itself. With more, the code shares two descriptions with the alias, and so is found by a join
-    on both, which few rows share. A team meets a crowded key at most once a day, so the calendar
-    bounds its descriptions.
+    on both, which few rows share.
     """
 
     def in_twos(rows: DataFrame, owner: str) -> DataFrame:

@@ -49,6 +49,10 @@ def test_alias_votes_are_exact_where_many_rows_describe_the_same_game(spark, tmp
 
     lines = [game("GUEST", alias) for alias in [*names("Alias "), *["GUEST"] * 8]]
     lines += [game(code, "GUEST") for code in names("T")]
+    # One alias and one code with long histories, among others that share each of their games.
+    for date in (f"{month} {day}" for month in ("October", "November") for day in range(1, 31)):
+        lines += [entry("GUEST", alias, date, 7, 0) for alias in ("Old", *names("Alias ")[:2])]
+        lines += [entry(code, "GUEST", date, 0, 7) for code in ("NEW", *names("T")[:4])]
     for name in TABLE_SCHEMAS:
         rows = [{"row_id": at} | line for at, line in enumerate(lines) if name == "match_rows"]
         write_table(tmp_path / f"{name}.parquet", name, rows)
