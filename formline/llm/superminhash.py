@@ -21,24 +21,38 @@ def superminhash(sets: Bags, length: int) -> np.ndarray:
     can only be larger; for a large set that is after the first step.
     """
     signatures = np.full((len(sets.sizes), length), EMPTY)
-    elements, owners = sets.values, sets.owners
+    picks, offers = _draw(sets.values, 0, length)
+    goes_on = _offer(signatures, sets.owners, picks, offers)
+
+    elements, owners = sets.values[goes_on], sets.owners[goes_on]
     rows = np.arange(len(elements))
     shuffles = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), (len(elements), 1))
-    for rank in range(length):
+    shuffles[rows, picks[goes_on]] = 0
+    for rank in range(1, length):
         if not len(rows):
             break
-        draws = mix(elements, rank)
-        picks = rank + ((draws >> FRACTION_BITS).astype(np.int64) * (length - rank) >> _PICK_BITS)
-        slots = shuffles[rows, picks]
+        picks, offers = _draw(elements, rank, length)
+        goes_on = _offer(signatures, owners, shuffles[rows, picks], offers)
         shuffles[rows, picks] = shuffles[rows, rank]
-        offers = (draws & (2**FRACTION_BITS - 1)) | (rank << FRACTION_BITS)
-        np.minimum.at(signatures.reshape(-1), owners * length + slots, offers)
-
-        goes_on = (signatures == EMPTY).any(axis=1)[owners]
         rows, elements, owners = rows[goes_on], elements[goes_on], owners[goes_on]
     return signatures
 
 
+def _draw(elements: np.ndarray, rank: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each element's next pick from the rest of its shuffle, and the value it offers there."""
+    draws = mix(elements, rank)
+    picks = rank + ((draws >> FRACTION_BITS).astype(np.int64) * (length - rank) >> _PICK_BITS)
+    return picks, (draws & (2**FRACTION_BITS - 1)) | (rank << FRACTION_BITS)
+
+
+def _offer(
+    signatures: np.ndarray, owners: np.ndarray, slots: np.ndarray, offers: np.ndarray
+) -> np.ndarray:
+    """Keep the smallest offers, and tell for each element whether its set has empty slots left."""
+    np.minimum.at(signatures.reshape(-1), owners * signatures.shape[1] + slots, offers)
+    return (signatures == EMPTY).any(axis=1)[owners]
+
+
 def band_keys(signatures: np.ndarray, band_rows: int) -> np.ndarray:
     """One hash for each run of `band_rows` slots; different bands never share keys."""
     bands = signatures.reshape(len(signatures), signatures.shape[1] // band_rows, band_rows)
