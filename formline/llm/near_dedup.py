@@ -28,15 +28,18 @@ from formline.llm.joins import id_and_text, keep_documents, salted_join
 from formline.llm.overlap import spanning_links
 from formline.llm.superminhash import band_keys, superminhash
 from formline.llm.union_find import connected_components
-from formline.llm.words import shingle_sets
+from formline.llm.words import run_starts, shingle_sets
+from formline.schemas import fields
 from formline.session import shuffle_partitions
 from formline.sources.workspace import materialize, materialize_only
 
 # What a document weighs in a tile besides its text, which bounds the documents of a tile.
 _ROW_BYTES = 256
 _RANDOM_TILINGS = 2
-# Signing keeps a shuffle of the slots for every shingle, so it takes less text at a time.
+# Signing keeps a shuffle of slots for each shingle of a short text, so it takes less at a time.
 _SIGNING_BYTES = 1 << 19
+# A document, which of its texts is meant if it has several, and the overlap that a link needs.
+_HOLDER_FIELDS = ["node", "version", "needed"]
 
 
 @dataclass(frozen=True)
@@ -180,24 +183,28 @@ def _rarest_shingles(members: DataFrame, settings: NearDuplicateSettings) -> Dat
     `needed - 1` most frequent shingles of either document.
     """
 
-    def list_shingles(texts: list[bytes], rows: pa.RecordBatch) -> dict:
+    def list_holders(texts: list[bytes], rows: pa.RecordBatch) -> dict:
         sets = shingle_sets(texts, settings.shingle_words)
         needed = -(-sets.sizes * settings.ratio.numerator // settings.ratio.denominator)
+        docs = pa.record_batch([rows["doc_id"], rows["version"], needed], _HOLDER_FIELDS)
+        order = np.argsort(sets.values)
+        starts = run_starts(sets.values[order])
+        holders = docs.to_struct_array().take(sets.owners[order])
         return {
-            "node": rows["doc_id"].take(sets.owners),
-            "version": rows["version"].take(sets.owners),
-            "needed": needed[sets.owners],
-            "bucket": sets.values.view(np.int64),
+            "shingle": sets.values[order[starts]].view(np.int64),
+            "holders": pa.ListArray.from_arrays(np.append(starts, len(order)), holders),
         }
 
-    schema = "node long, version long, needed long, bucket long"
+    # Each slice of texts lists a shingle once, however many near copies in it hold that shingle.
+    schema = f"shingle long, holders array<struct<{fields(_HOLDER_FIELDS, 'long')}>>"
     versioned = members.withColumn("version", F.xxhash64("text"))
-    shingles = materialize(map_texts(versioned, list_shingles, schema))
-    shared = shingles.groupBy("bucket").count().where("count > 1")
-    frequent_first = Window.partitionBy("node", "version").orderBy(F.desc("count"), "bucket")
-    counted = salted_join(shingles, shared, "bucket", "node")
-    ranked = counted.withColumn("rank", F.row_number().over(frequent_first))
-    return materialize(ranked.where("rank >= needed").select("node", "bucket"))
+    postings = materialize(map_texts(versioned, list_holders, schema))
+    shared = postings.groupBy("shingle").agg(F.sum(F.size("holders")).alias("count"))
+    counted = salted_join(postings, shared.where("count > 1"), "shingle", "holders")
+    held = counted.select("shingle", "count", F.inline("holders"))
+    frequent_first = Window.partitionBy("node", "version").orderBy(F.desc("count"), "shingle")
+    rarest = held.withColumn("rank", F.row_number().over(frequent_first)).where("rank >= needed")
+    return materialize(rarest.select("node", F.col("shingle").alias("bucket")))
 
 
 def _tiled_at_random(
