@@ -40,7 +40,8 @@ def nearest_neighbours(
     places = materialize(first_rows(candidates, axes, [tie_break], count).drop("position"))
     places, depth = on_grid(places, axes, count)
 
-    top = {"_cell": F.lit(0).cast("long"), "_reach": F.lit(math.inf)}
+    # As a constant, the top cell would turn the first equi-join into a nested loop.
+    top = {"_cell": F.explode(constant([0], "array<long>")), "_reach": F.lit(math.inf)}
     frontier = queries.select(*axes).distinct().withColumns(top)
     for cells in _pyramid(places, axes, depth):
         frontier = _descend(frontier, cells, axes, count)
