@@ -161,11 +161,18 @@ def _folded(text: str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some rows and of their winners, a repeated one once."""
+    ids = rows.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
+    return texts.join(materialize(ids), "doc_id", "left_semi").distinct()
+
+
 def _check_bytes(located: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare each repeat with its winner, and part the groups whose texts turn out to differ."""
     repeats = located.where(F.col("doc_id") != F.col("keep_id"))
-    winners = texts.toDF("keep_id", "winning_text")
-    pairs = salted_join(repeats, winners.dropna(subset="keep_id"), "keep_id", "doc_id")
+    # The corpus is joined once, for the few texts that take part.
+    texts = materialize(_texts_of(repeats, texts))
+    pairs = salted_join(repeats, texts.toDF("keep_id", "winning_text"), "keep_id", "doc_id")
     differ = (F.col("text") != F.col("winning_text")) & (_folded("text") != _folded("winning_text"))
     disputed = materialize(pairs.join(texts, "doc_id").where(differ).select("digest").distinct())
     if disputed.isEmpty():
@@ -176,10 +183,9 @@ def _check_bytes(located: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _group_by_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Group rows by their texts themselves. A digest's winner still wins its own text."""
-    ids = rows.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id"))
     digest = per_text(_digest_texts, "binary", "text").alias("digest")
-    needed = texts.join(ids, "doc_id", "left_semi")
-    needed = materialize(needed.select("doc_id", digest, _folded("text").alias("text")).distinct())
+    needed = _texts_of(rows, texts).select("doc_id", digest, _folded("text").alias("text"))
+    needed = materialize(needed.distinct())
     former = rows.select(F.col("keep_id").alias("doc_id"), "digest").distinct()
     former = former.join(needed, ["doc_id", "digest"]).selectExpr("text", "doc_id AS winner")
     members = materialize(rows.select("doc_id", "digest").join(needed, ["doc_id", "digest"]))
