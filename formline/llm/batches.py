@@ -9,15 +9,17 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from formline.functions.columns import ColumnOrName
+from formline.functions.columns import ColumnOrName, as_column
 
 # Working arrays take some tens of times the text they describe.
 SLICE_BYTES = 1 << 20
+# Spark would send 64 MB at a time, of which both it and the Python worker hold several copies.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
@@ -32,6 +34,12 @@ def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches, unless it was told a size. No result depends on it."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def per_text(
     compute: Callable[..., Any], returns: str, text: ColumnOrName, *others: ColumnOrName
 ) -> Column:
@@ -51,7 +59,8 @@ def per_text(
         ]
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(apply, returns)(text, *others)
+    _limit_batches(SparkSession.active())
+    return F.arrow_udf(apply, returns)(as_column(text).cast("string"), *others)
 
 
 def map_texts(
@@ -75,4 +84,5 @@ def map_texts(
             for part in _slices(batch["text"], slice_bytes):
                 yield pa.record_batch(compute(utf8(batch["text"][part]), batch[part]), schema)
 
-    return rows.mapInArrow(apply, returns)
+    _limit_batches(rows.sparkSession)
+    return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(apply, returns)
