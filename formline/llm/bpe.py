@@ -6,6 +6,7 @@ import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -85,22 +86,34 @@ def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
 
 
 def encode_documents(
-    docs: DataFrame, ranks: dict[bytes, int], carried: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    carried: Sequence[str] = ("doc_id",),
+    checksums: bool = False,
 ) -> DataFrame:
     """For each row, repeated or without an id: the `carried` columns, `n_tokens` and `token_ids`.
 
     A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD.
+
+    With `checksums`, the same pass decodes the ids again and adds two hex digests: `ids_sha256` of
+    the ids as little-endian unsigned 32-bit integers, and `decoded_sha256` of their bytes.
     """
     codec = ByteCodec(ranks)
 
     def encode(texts: list[bytes], rows: pa.RecordBatch) -> dict:
-        ids = [codec.encode(text.decode(errors="replace")) for text in texts]
-        given = {name: rows[name] for name in carried}
-        return given | {"n_tokens": list(map(len, ids)), "token_ids": ids}
+        lists = [codec.encode(text.decode(errors="replace")) for text in texts]
+        columns = {name: rows[name] for name in carried}
+        columns |= {"n_tokens": list(map(len, lists)), "token_ids": lists}
+        if checksums:
+            columns["ids_sha256"] = [sha256(ids.astype("<u4")).hexdigest() for ids in lists]
+            columns["decoded_sha256"] = [sha256(codec.decode(ids)).hexdigest() for ids in lists]
+        return columns
 
     fields = [f"{name} {kind}" for name, kind in docs.select(*carried).dtypes]
-    schema = ", ".join([*fields, "n_tokens long", "token_ids array<int>"])
-    return map_texts(docs.select(*carried, "text"), encode, schema)
+    fields += ["n_tokens long", "token_ids array<int>"]
+    if checksums:
+        fields += ["ids_sha256 string", "decoded_sha256 string"]
+    return map_texts(docs.select(*carried, "text"), encode, ", ".join(fields))
 
 
 def decode_tokens(token_ids: ColumnOrName, ranks: dict[bytes, int]) -> Column:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.llm import settings
-from formline.llm.bpe import decode_tokens, encode_documents, read_ranks
+from formline.llm.bpe import encode_documents, read_ranks
 from formline.llm.curriculum import plan_curriculum, ramped_schedules
 from formline.llm.exact_dedup import find_exact_duplicates
 from formline.llm.fingerprints import build_lexicon, with_fingerprint
@@ -94,12 +91,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's BPE token count, with digests of its ids and of their decoded bytes."""
     ranks = read_ranks(settings.tokenizer_file(settings.RANK_FILE))
-    return encode_documents(read_documents(spark, data_dir), ranks).select(
-        "doc_id",
-        "n_tokens",
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(decode_tokens("token_ids", ranks), 256).alias("decoded_sha256"),
-    )
+    docs = read_documents(spark, data_dir)
+    return encode_documents(docs, ranks, checksums=True).drop("token_ids")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +118,3 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _classified(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())

@@ -53,6 +53,6 @@ def test_the_last_stage_also_takes_rows_that_were_never_stored(spark):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, []).toDF("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "sequence", "n_tokens", "token_ids", "decoded_sha256"]
+    encoded, checksums = corpus_pipeline.run(spark, str(tmp_path)), ["ids_sha256", "decoded_sha256"]
+    assert encoded.columns == ["doc_id", "sequence", "n_tokens", "token_ids", *checksums]
     assert encoded.isEmpty()
