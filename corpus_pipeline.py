@@ -13,10 +13,9 @@ import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formline.llm import settings
-from formline.llm.bpe import decode_tokens, encode_documents, read_ranks
+from formline.llm.bpe import encode_documents, read_ranks
 from formline.llm.curriculum import (
     in_training_order,
     plan_curriculum,
@@ -54,10 +53,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its place in training, its tokens and their checksum."""
+    """Give every row, repeated or not, its place in training, its tokens and their checksums."""
     ranks = read_ranks(settings.tokenizer_file(settings.RANK_FILE))
-    encoded = encode_documents(with_stored_order(docs, "sequence"), ranks, ["doc_id", "sequence"])
-    return encoded.withColumn("decoded_sha256", F.sha2(decode_tokens("token_ids", ranks), 256))
+    numbered = with_stored_order(docs, "sequence")
+    return encode_documents(numbered, ranks, ["doc_id", "sequence"], checksums=True)
 
 
 STAGES = [
