@@ -53,7 +53,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Bags:
-    """A list of hashes for each text of a batch, laid end to end."""
+    """A list of integers, such as hashes, for each text of a batch, laid end to end."""
 
     values: np.ndarray
     sizes: np.ndarray
@@ -71,6 +71,15 @@ class Bags:
         """Per text, the sum of an amount given for each value."""
         return np.bincount(self.owners, amounts, len(self.sizes))
 
+    def largest_sums(self, width: int) -> np.ndarray:
+        """Per text, the largest sum of `width` values in a row; the sum of all if it has fewer."""
+        running = np.append(0, self.values.cumsum())
+        widths = np.minimum(self.sizes, width)
+        windows = self.sizes - widths + 1
+        starts = concatenated_ranges(self.sizes.cumsum() - self.sizes, windows)
+        sums = running[starts + np.repeat(widths, windows)] - running[starts]
+        return np.maximum.reduceat(sums, windows.cumsum() - windows)
+
     def select(self, which: np.ndarray) -> Bags:
         """Keep the values that a mask or ascending places name."""
         return Bags(self.values[which], np.bincount(self.owners[which], minlength=len(self.sizes)))

@@ -6,11 +6,14 @@ import os
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from formline.llm import queries
 from formline.llm.kneser_ney import estimate_models
 from formline.llm.tables import read_labels
 from formline.llm.toxicity import drop_toxic, fit_toxicity
+from formline.llm.words import Bags
 from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, documents, labels, prose, table, words
 
 INSULTS = ["grumblewit", "snarkle", "blorty"]
@@ -58,6 +61,34 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.scores([f"{LONG_TEXT} {ending}".encode()])[0] >= 0.7
 
 
+@given(st.lists(st.lists(st.integers(-9, 9), max_size=8), max_size=5), st.integers(1, 5))
+def test_the_worst_passage_is_the_one_that_trying_all_finds(lists, width):
+    bags = Bags(np.array(sum(lists, []), int), np.array(list(map(len, lists)), int))
+    assert bags.largest_sums(width).tolist() == [
+        max(sum(listed[at : at + width]) for at in range(max(len(listed) - width, 0) + 1))
+        for listed in lists
+    ]
+
+
+def test_harmless_text_around_a_toxic_passage_does_not_hide_it(model):
+    padded = [f"{rude(7)} {LONG_TEXT}", f"{prose(8, 3000)} {rude(7)} {prose(9, 3000)}"]
+    assert model.scores([text.encode() for text in padded]).min() >= 0.7
+
+
+def test_a_score_does_not_depend_on_the_rest_of_the_batch(model):
+    texts = [text.encode() for text in (LONG_TEXT, "", rude(7), prose(8, 900), "")]
+    assert model.scores(texts).tolist() == [model.scores([text])[0] for text in texts]
+
+
+def test_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    texts = [rude(number) if number % 5 == 0 else prose(number) for number in range(100)]
+    texts += [f"{rude(100)} teapot"] * 50
+    known = [(number, int(number % 5 == 0 or number >= 100)) for number in range(150)]
+    fitted = fit_toxicity(documents(spark, texts), labels(spark, known))
+    polite, toxic = fitted.scores([rude(200, ["teapot"] * 3).encode(), rude(200).encode()])
+    assert polite < 0.1 and toxic >= 0.7
+
+
 def test_odd_rows_pass_the_filter_unchanged(spark, model):
     docs = table(spark, [*ODD_ROWS, (None, rude(1), None), (4, rude(2), "b")])
     assert bag(drop_toxic(docs, model)) == bag(table(spark, ODD_ROWS))
