@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from formline.llm.batches import map_texts, per_text
 from formline.llm.joins import id_and_text, keep_documents, salted_join
 from formline.llm.perfect_hash import PerfectHash, digest_matrix
+from formline.llm.sieve import may_be_among
 from formline.session import shuffle_partitions
 from formline.sources.workspace import materialize, materialize_only
 
@@ -163,8 +164,9 @@ def _folded(text: str) -> Column:
 
 def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts of some rows and of their winners, a repeated one once."""
-    ids = rows.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
-    return texts.join(materialize(ids), "doc_id", "left_semi").distinct()
+    ids = rows.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id"))
+    ids = materialize(ids.distinct())
+    return texts.where(may_be_among(ids)).join(ids, "doc_id", "left_semi").distinct()
 
 
 def _check_bytes(located: DataFrame, texts: DataFrame) -> DataFrame:

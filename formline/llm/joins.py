@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.columns import ColumnOrName
+from formline.llm.sieve import may_be_among
 from formline.operators.keyed import lookup
 from formline.session import shuffle_partitions
 from formline.sources.workspace import materialize
@@ -34,17 +35,19 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose id has a verdict of `kept`.
 
     `verdicts` has a row for each row of `docs`. Rows that repeat both id and text are kept once,
-    and rows without an id all stay. Only the ids that go are joined, as they are usually few.
+    and rows without an id all stay. Only rows that may have to go are joined, usually few.
     """
     tally = verdicts.where(F.isnotnull("doc_id")).groupBy("doc_id")
     tally = tally.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(tally.where(~F.col("kept") | (F.col("rows") > 1)))
-    kept = docs.join(exceptions.select("doc_id"), "doc_id", "left_anti")
+    is_suspect = may_be_among(exceptions)
+    suspects = docs.where(is_suspect)
+    kept = suspects.join(exceptions.select("doc_id"), "doc_id", "left_anti")
     repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        once = suspects.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
         kept = kept.union(once)
-    return kept.to(docs.schema)
+    return docs.where(~is_suspect).union(kept.to(docs.schema))
 
 
 def row_key(*columns: ColumnOrName) -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from formline.llm.batches import map_texts, utf8
 from formline.llm.joins import id_and_text, keep_documents, salted_join
 from formline.llm.overlap import spanning_links
+from formline.llm.sieve import may_be_among
 from formline.llm.superminhash import band_keys, superminhash
 from formline.llm.union_find import connected_components
 from formline.llm.words import run_starts, shingle_sets
@@ -148,7 +149,8 @@ def _clusters(entries: DataFrame) -> DataFrame:
 
 def _verify(clusters: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Enough true links to connect whatever is linked within the clusters."""
-    members = _weighed(texts.join(clusters, "doc_id").distinct(), settings)
+    candidates = texts.where(may_be_among(clusters)).join(clusters, "doc_id")
+    members = _weighed(candidates.distinct(), settings)
     fitting, crowded = members.where("blocks = 1"), members.where("blocks > 1")
     links = _links(_tiled_at_random(fitting, 1, settings), settings)
     if crowded.isEmpty():
