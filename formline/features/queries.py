@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.features import diagnostics, encoding, history, matchups
+from formline.features import diagnostics, encoding, history, leakage, matchups
 from formline.features.form import with_form_and_rest, with_league_fallback
 from formline.features.matrix import write_training_matrix
 from formline.matches.cleaning import GAME_ORDER
@@ -15,8 +15,8 @@ from formline.matches.inputs import read_clean, read_parsed, read_scraped, read_
 from formline.matches.teams import canonical_key
 from formline.schemas import PREDICTOR_GROUPS, SCORES, STATISTICS
 from formline.settings import CUTOFF
-from formline.sources.tables import read_table
-from formline.sources.workspace import materialize, new_folder
+from formline.sources.tables import read_table, write_dataset
+from formline.sources.workspace import materialize, new_folder, short_lived_tables
 
 
 def matchup_features(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -71,6 +71,17 @@ def training_matrix(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOF
     return write_training_matrix(rows, cutoff, new_folder(spark, "training-matrix"))
 
 
+def audit_leakage(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Training rows whose form knows too much; a training set without them is written too."""
+    folder = new_folder(spark, "leakage-audit")
+    with short_lived_tables(spark):
+        found = leakage.find_leaks(read_clean(spark, data_dir), cutoff)
+        leaks = write_dataset(found, folder, "leaks")
+        features = matchup_features(spark, data_dir, cutoff)
+        leakage.write_leak_free_matrix(features, leaks, cutoff, folder)
+    return leaks
+
+
 def upcoming_matchups(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """A preview of every game after the cutoff: names, scoring form and rest of both teams."""
     return matchups.upcoming_matchups(

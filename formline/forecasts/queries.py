@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.features.queries import features_as_of
-from formline.forecasts import baselines, charts, consistency, grading, projection, serving, table
+from formline.forecasts import (
+    baselines,
+    charts,
+    consistency,
+    grading,
+    odds,
+    projection,
+    recalibration,
+    serving,
+    table,
+)
+from formline.league.groups import league_groups
+from formline.matches.cleaning import ROW_KEYS
 from formline.matches.inputs import read_clean, read_parsed, read_teams
 from formline.schemas import SCORES
-from formline.sources.tables import read_table
-from formline.sources.workspace import new_folder
+from formline.settings import CUTOFF
+from formline.sources.tables import read_table, write_dataset
+from formline.sources.workspace import materialize, new_folder
 
 
 def export_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +73,13 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.forecast_errors(_forecasts(spark, data_dir), read_parsed(spark, data_dir))
 
 
+def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written forecasts after correcting them by how earlier runs compared with results."""
+    forecasts, parsed = _forecasts(spark, data_dir), read_parsed(spark, data_dir)
+    corrected = recalibration.recalibrate_forecasts(forecasts, parsed)
+    return write_dataset(corrected, new_folder(spark, "recalibrated"), "forecast_rows.parquet")
+
+
 def reconcile_game_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forecast per run and game, flagged where its two sides contradict each other."""
     teams = read_teams(spark, data_dir)
@@ -78,6 +98,13 @@ def projected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def season_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of every win total, and of finishing first in its league."""
+    clean = materialize(read_clean(spark, data_dir).select(*ROW_KEYS, "season", *SCORES))
+    forecasts, teams = _forecasts(spark, data_dir), read_teams(spark, data_dir)
+    return odds.season_odds(forecasts, clean, teams, league_groups(clean, CUTOFF))
+
+
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly histogram of predicted scores, readable where a scatter of all is not."""
     return charts.score_distribution(table.tidy_forecasts(_forecasts(spark, data_dir)))

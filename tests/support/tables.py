@@ -42,6 +42,15 @@ def write_table(path: Path, name: str, records: Iterable[Mapping[str, Any]]) ->
     pq.write_table(arrow_table(name, records), path)
 
 
+def write_folder(folder: Path, **tables: Iterable[Record]) -> str:
+    """Write a data folder whose tables are numbered from 1; those not named are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        key = schema.split()[0]
+        rows = [{key: at} | row for at, row in enumerate(tables.get(name, ()), start=1)]
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 def read_records(data_dir: str, name: str) -> list[Record]:
     """An input table's rows, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
