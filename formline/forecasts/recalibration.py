@@ -10,12 +10,14 @@ from formline.functions.dates import day_of, local_midnight
 from formline.functions.numbers import finite
 from formline.operators.frames import union_tables, unpivot_each
 from formline.operators.keyed import lookup
-from formline.schemas import STATISTICS, predicted
+from formline.schemas import PREDICTIONS, STATISTICS, predicted
 from formline.sources.workspace import materialize
 
 # A line through fewer forecasts than this would add more noise than it removes.
 MIN_HISTORY = 30
 
+_BATCH = ("statistic", "run_at", "cutoff")
+
 
 def recalibrate_forecasts(
     forecasts: DataFrame, parsed: DataFrame, min_history: int = MIN_HISTORY
@@ -90,17 +92,20 @@ def _moments(forecasts: DataFrame, parsed: DataFrame) -> DataFrame:
     known_at = F.date_add(day, is_past_midnight.cast("int")).cast("timestamp_ntz")
     results = parsed.withColumn("known_at", known_at)
     graded = grade_forecasts(forecasts, results, [*STATISTICS, "known_at"]).dropna(subset="row_id")
-    graded = graded.withColumn("cutoff", F.greatest("known_at", local_midnight("run_at")))
+    cutoff = F.greatest("known_at", local_midnight("run_at")).alias("cutoff")
+    graded = materialize(graded.select("run_at", cutoff, *STATISTICS, *PREDICTIONS))
     values = unpivot_each(graded, ["run_at", "cutoff"], "statistic", STATISTICS, pair)
+    values = values.where(F.isnotnull("x") & F.isnotnull("y"))
+    means = values.groupBy(*_BATCH).agg(F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
+    # A second pass around the means is more precise than the running updates of `regr_sxy`.
+    dx, dy = (F.col(axis) - F.col(f"mean_{axis}") for axis in "xy")
     return (
-        values.where(F.isnotnull("x") & F.isnotnull("y"))
-        .groupBy("statistic", "run_at", "cutoff")
+        lookup(values, materialize(means), _BATCH, "inner")
+        .groupBy(*means.columns)
         .agg(
             F.count("*").alias("pairs"),
-            F.avg("x").alias("mean_x"),
-            F.avg("y").alias("mean_y"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_sxy("y", "x").alias("sxy"),
+            F.sum(dx * dx).alias("sxx"),
+            F.sum(dx * dy).alias("sxy"),
             F.min("x").alias("lowest"),
             F.max("x").alias("highest"),
         )
