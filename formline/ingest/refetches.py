@@ -14,6 +14,7 @@ from formline.ingest.links import FETCH_ORDER, current_copies
 from formline.ingest.schedules import schedule_rows
 from formline.matches.cleaning import parse_matches
 from formline.operators.keyed import dedup_keep_last, lookup
+from formline.operators.membership import rows_among
 from formline.operators.sequences import scan_in_order
 from formline.schemas import CELL_COLUMNS, MATCH_COLUMNS
 from formline.sources.workspace import materialize
@@ -58,15 +59,17 @@ def page_changes(pages: DataFrame) -> DataFrame:
         recent=lambda window: {"previous_id": F.lag("page_id").over(window)},
         reach=1,
     )
+    # Fetches of one page compress so well that Spark, going by file size, would broadcast far
+    # more of them than fit in memory.
     refetches = materialize(fetches.dropna(subset="previous_id"))
     involved = refetches.select(F.explode(F.array("page_id", "previous_id")).alias("page_id"))
-    lines = schedule_rows(lookup(tables, involved, ["page_id"], "semi"), ["page_id"])
+    lines = schedule_rows(rows_among(tables, involved.hint("merge"), ["page_id"]), ["page_id"])
     entries = materialize(dedup_keep_last(lines, ["page_id", *_LINE], ["row_idx"]))
 
     cells = F.array(*CELL_COLUMNS)
     before = entries.select(F.col("page_id").alias("previous_id"), *_LINE, cells.alias("before"))
-    after = lookup(entries, refetches, ["page_id"], "inner")
-    compared = lookup(after, before, ["previous_id", *_LINE], nulls_equal=True)
+    after = lookup(entries, refetches.hint("merge"), ["page_id"], "inner")
+    compared = lookup(after, before.hint("merge"), ["previous_id", *_LINE], nulls_equal=True)
     return _with_team_and_season(compared.where(~cells.eqNullSafe(F.col("before")))).select(
         "page_id",
         F.col("fetched_at").alias("scraped_at"),
