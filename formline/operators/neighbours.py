@@ -2,9 +2,10 @@
 
 The candidates lie on a grid of their own quantiles, fine enough that no cell holds many. Every
 coarser level halves the grid along each axis, and keeps of a cell only its count, its bounding box
-and one of its points. A query starts at the top and goes down into just those cells whose box is
-within its reach, the distance inside which it already knows of enough candidates. The candidates
-themselves are joined once, by finest cell, however far out a query lies.
+and one of its points. A query first searches its own cell, which gives its reach: the distance
+inside which it knows of enough candidates. From the top it then goes down into just those other
+cells whose box is within that reach, and searches them too. Distances are taken cell by cell in
+numpy, so only the pairs that are among a cell's nearest ever become rows.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.functions.columns import constant, last_true
-from formline.operators.frames import rename_columns
+from formline.operators.frames import union_tables
 from formline.operators.keyed import lookup
 from formline.operators.ranking import first_rows
 from formline.sources.workspace import materialize
@@ -25,6 +28,14 @@ from formline.sources.workspace import materialize
 # about as many candidates as are asked for, and the fullest at most this many times more.
 _MAX_DEPTH = 10
 _CELL_FILL = 32
+# With cells of about this many candidates, most of a query's neighbours share its cell.
+_CELL_ROWS = 256
+# A cell with more queries than this is searched in several slices.
+_SLICE_QUERIES = 10_000
+_DISTANCES_AT_ONCE = 1 << 15
+
+# For each axis, the ascending values at which the finest grid is cut.
+Edges = dict[str, list[float]]
 
 
 def nearest_neighbours(
@@ -38,40 +49,99 @@ def nearest_neighbours(
     """
     # Of candidates at one spot, only the first few can ever be anyone's nearest.
     places = materialize(first_rows(candidates, axes, [tie_break], count).drop("position"))
-    places, depth = on_grid(places, axes, count)
-
+    edges = _quantile_edges(places, axes)
+    places, depth = on_grid(places, axes, max(count, _CELL_ROWS), edges)
+    spots = _with_cell(queries.select(*axes).distinct(), edges)
+    spots = materialize(_coarsened(spots, axes, depth)).withColumn("_reach", F.lit(math.inf))
+    at_home = materialize(_search_cells(spots, places, axes, count))
+
+    reach = F.when(F.count("distance") >= count, F.max("distance")).otherwise(math.inf)
+    known = union_tables([spots, at_home.select(*axes, "distance")]).groupBy(*axes)
+    frontier = known.agg(F.max("_cell").alias("_home"), reach.alias("_reach"))
     # As a constant, the top cell would turn the first equi-join into a nested loop.
-    top = {"_cell": F.explode(constant([0], "array<long>")), "_reach": F.lit(math.inf)}
-    frontier = queries.select(*axes).distinct().withColumns(top)
+    frontier = frontier.withColumn("_cell", F.explode(constant([0], "array<long>")))
     for cells in _pyramid(places, axes, depth):
         frontier = _descend(frontier, cells, axes, count)
 
-    theirs = {axis: f"_their_{axis}" for axis in axes}
-    distance = _length(F.col(axis) - F.col(other) for axis, other in theirs.items())
-    pairs = frontier.join(rename_columns(places, theirs), "_cell").withColumn("distance", distance)
-    near = pairs.where("distance <= _reach").drop("_cell", "_reach", *theirs.values())
+    visits = materialize(frontier.where("_cell != _home").drop("_home"))
+    near = at_home.union(_search_cells(visits, places, axes, count))
     return lookup(queries, first_rows(near, axes, ["distance", tie_break], count), axes, "inner")
 
 
-def on_grid(places: DataFrame, axes: Sequence[str], count: int) -> tuple[DataFrame, int]:
-    """The places with their finest `_cell`, and the number of levels down to it."""
+def on_grid(
+    places: DataFrame, axes: Sequence[str], count: int, edges: Edges | None = None
+) -> tuple[DataFrame, int]:
+    """The places with their finest `_cell`, and the number of levels down to it.
+
+    The grid's `edges` are by default the places' own quantiles.
+    """
+    coded = materialize(_with_cell(places, edges or _quantile_edges(places, axes)))
+    even_depth = math.floor(math.log2(max(coded.count() / count, 1)) / len(axes))
+    for depth in range(min(max(even_depth, 1), _MAX_DEPTH), _MAX_DEPTH + 1):
+        gridded = _coarsened(coded, axes, depth)
+        if gridded.groupBy("_cell").count().where(F.col("count") > _CELL_FILL * count).isEmpty():
+            break
+    return gridded, depth
+
+
+def _quantile_edges(places: DataFrame, axes: Sequence[str]) -> Edges:
     shares = constant([step / 2**_MAX_DEPTH for step in range(1, 2**_MAX_DEPTH)], "array<double>")
-    size, *edges = places.agg(F.count("*"), *[F.percentile_approx(a, shares) for a in axes]).first()
-    ranks = {f"_rank_{axis}": _rank(axis, listed or []) for axis, listed in zip(axes, edges)}
+    edges = places.agg(*[F.percentile_approx(axis, shares) for axis in axes]).first()
+    return {axis: listed or [] for axis, listed in zip(axes, edges, strict=True)}
+
+
+def _with_cell(points: DataFrame, edges: Edges) -> DataFrame:
+    """Add each point's `_cell` on the finest grid there can be."""
+    ranks = {f"_rank_{axis}": _rank(axis, listed) for axis, listed in edges.items()}
     # With the ranks' bits interleaved, a cell's number begins with those of the cells above it.
     code = sum(
-        F.shiftleft(F.getbit(rank, F.lit(bit)).cast("long"), bit * len(axes) + at)
+        F.shiftleft(F.getbit(rank, F.lit(bit)).cast("long"), bit * len(edges) + at)
         for at, rank in enumerate(ranks)
         for bit in range(_MAX_DEPTH)
     )
-    coded = materialize(places.withColumns(ranks).withColumn("_cell", code).drop(*ranks))
+    return points.withColumns(ranks).withColumn("_cell", code).drop(*ranks)
 
-    even_depth = math.floor(math.log2(max(size / count, 1)) / len(axes))
-    for depth in range(min(max(even_depth, 1), _MAX_DEPTH), _MAX_DEPTH + 1):
-        gridded = coded.withColumn("_cell", F.shiftright("_cell", (_MAX_DEPTH - depth) * len(axes)))
-        if gridded.groupBy("_cell").count().where(F.col("count") > _CELL_FILL * count).isEmpty():
-            break
-    return gridded, depth
+
+def _coarsened(points: DataFrame, axes: Sequence[str], depth: int) -> DataFrame:
+    return points.withColumn("_cell", F.shiftright("_cell", (_MAX_DEPTH - depth) * len(axes)))
+
+
+def _search_cells(
+    visits: DataFrame, places: DataFrame, axes: Sequence[str], count: int
+) -> DataFrame:
+    """For each query's visit to a `_cell`, its `count` nearest there within `_reach`, with ties.
+
+    A row has the query's coordinates, the candidate's other columns and their `distance`.
+    """
+    carried = [name for name in places.columns if name not in (*axes, "_cell")]
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        ours, theirs = ([side[axis].to_numpy() for axis in axes] for side in (asked, offered))
+        reach, last = asked["_reach"].to_numpy(), min(count, len(offered)) - 1
+        step, found = max(_DISTANCES_AT_ONCE // len(offered), 1), []
+        # A slice that no query falls into takes one empty step.
+        for start in range(0, max(len(asked), 1), step):
+            some = slice(start, start + step)
+            with np.errstate(over="ignore"):
+                distances = np.sqrt(sum((a[some, None] - b) ** 2 for a, b in zip(ours, theirs)))
+            limit = np.minimum(reach[some], np.partition(distances, last)[:, last])
+            query, place = np.nonzero(distances <= limit[:, None])
+            found.append((start + query, place, distances[query, place].astype(float)))
+        query, place, distance = map(np.concatenate, zip(*found))
+        columns = {axis: asked[axis].take(query) for axis in axes}
+        columns |= {name: offered[name].take(place) for name in carried}
+        return pa.table(columns | {"distance": distance})
+
+    slices = F.ceil(F.count("*") / _SLICE_QUERIES).alias("_slices")
+    cells = materialize(visits.groupBy("_cell").agg(slices))
+    occupied = cells.join(places.select("_cell").distinct(), "_cell", "semi")
+    own_slice = F.pmod(F.xxhash64(*axes), "_slices")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    asked = lookup(visits, occupied, ["_cell"], "inner").withColumn("_slice", own_slice)
+    offered = lookup(places, cells, ["_cell"], "inner").withColumn("_slice", every_slice)
+    schema = places.select(*axes, *carried, F.lit(0.0).alias("distance")).schema.toNullable()
+    asked, offered = (side.drop("_slices").groupBy("_cell", "_slice") for side in (asked, offered))
+    return asked.cogroup(offered).applyInArrow(search, schema)
 
 
 def _rank(axis: str, edges: list[float]) -> Column:
@@ -105,6 +175,7 @@ def _descend(frontier: DataFrame, cells: DataFrame, axes: Sequence[str], count:
     farthest = _length(F.least(*gaps) for gaps in sides)
     measured = frontier.join(cells, "_cell").select(
         *axes,
+        "_home",
         F.col("_child").alias("_cell"),
         F.least("_reach", F.when(F.col("_size") >= count, farthest)).alias("_reach"),
         _length(F.greatest(*gaps, F.lit(0.0)) for gaps in sides).alias("_nearest"),
