@@ -14,6 +14,8 @@ from formline.sources.workspace import checkpoint, materialize
 _SWEEPS_PER_CHECKPOINT = 6
 # A step this small, relative to the terms it was summed from, is rounding noise.
 _NOISE = 1e-13
+# At most this many nodes travel together as a block.
+_BLOCK_NODES = 64
 
 
 def solve_fixed_point(equations: DataFrame, weights: DataFrame, tolerance: float) -> DataFrame:
@@ -25,9 +27,11 @@ def solve_fixed_point(equations: DataFrame, weights: DataFrame, tolerance: float
             sum to less than 1, which makes the solution unique. A source that is no node is 0.
         tolerance: The greatest error allowed in any value.
 
-    Jacobi sweeps with momentum run until the error is proven small: it cannot exceed the largest
-    step of a node divided by that node's slack, 1 minus the sum of its weights. Momentum suits
-    near-symmetric systems. If it stops helping, plain sweeps take over, and those always converge.
+    Jacobi sweeps with momentum run until the error is proven small: it cannot exceed twice the
+    largest step of a node divided by that node's leeway. That is its slack, 1 minus the sum of its
+    weights, plus its sources' weighted slack, and so stays large for a node with very many sources.
+    Momentum suits near-symmetric systems. If it stops helping, plain sweeps take over, and those
+    always converge.
     """
     sums = weights.groupBy("node").agg(F.sum("weight").alias("weight_sum"))
     # A node's link to itself carries its constant and its past values through a sweep, so that
@@ -38,15 +42,18 @@ def solve_fixed_point(equations: DataFrame, weights: DataFrame, tolerance: float
         "constant",
         (1 - F.coalesce("weight_sum", F.lit(0.0))).alias("slack"),
     )
-    links = materialize(union_tables([own_links, weights]))
-    state = links.dropna(subset="slack").select(
-        "node", F.col("constant").alias("value"), F.col("constant").alias("previous")
+    links = materialize(_in_blocks(materialize(union_tables([own_links, weights]))))
+    leeway = F.sum(F.coalesce("slack", F.col("weight") * F.col("source_slack")))
+    leeways = materialize(links.groupBy("node").agg(leeway.alias("leeway"))).hint("merge")
+    state = links.dropna(subset=["node", "slack"]).select(
+        "node", "block", F.col("constant").alias("value"), F.col("constant").alias("previous")
     )
 
     momentum, last_error = _momentum(links), math.inf
     while True:
         state = checkpoint(_sweep(state, links, momentum, _SWEEPS_PER_CHECKPOINT))
-        error = state.agg(F.max("error")).first()[0] or 0.0
+        bounds = state.join(leeways, "node").agg(F.max(2 * F.col("step") / F.col("leeway")))
+        error = bounds.first()[0] or 0.0
         if not math.isfinite(error):
             raise ValueError("the system's values are too large for a double")
         if error <= tolerance:
@@ -56,6 +63,21 @@ def solve_fixed_point(equations: DataFrame, weights: DataFrame, tolerance: float
         last_error = error
 
 
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Add each link's `source_slack` and `block`. Sources of the same nodes tend to share a block.
+
+    A sweep adds up a block's terms for a node before it shuffles them. A source joins the block
+    of the node with the least hash among those it weighs on. A node's weights sum to less than 1,
+    so counting only the heavier links bounds the block, also for a node with very many sources.
+    """
+    weighs = F.isnotnull("slack") | (F.col("weight") >= 1 / _BLOCK_NODES)
+    facts = [F.min(F.xxhash64("node")).alias("block"), F.max("slack").alias("source_slack")]
+    blocks = links.where(weighs).groupBy("source").agg(*facts)
+    placed = lookup(links, blocks.hint("merge"), ["source"], "inner")
+    # In this order, neighbouring links repeat their names and compress well in every shuffle.
+    return placed.repartition("block").sortWithinPartitions("block", "node")
+
+
 def _momentum(links: DataFrame) -> float:
     """The best momentum for the spectral radius that the Rayleigh quotient of all ones suggests."""
     radius = 1 - 1 / (links.agg(F.avg(1 / F.col("slack"))).first()[0] or 1.0)
@@ -64,17 +86,23 @@ def _momentum(links: DataFrame) -> float:
 
 def _sweep(state: DataFrame, links: DataFrame, momentum: float, times: int) -> DataFrame:
     is_own = F.isnotnull("slack")
-    term = F.coalesce("constant", F.col("weight") * F.col("value"))
+    term = F.coalesce("constant", F.col("weight") * F.col("sent.value"))
     target = F.sum(term)
-    current, previous = (F.max(F.when(is_own, F.col(name))) for name in ("value", "previous"))
+    current, previous, block = (
+        F.max(F.when(is_own, F.col(name))) for name in ("sent.value", "sent.previous", "block")
+    )
     step = F.abs(target - current) - _NOISE * F.sum(F.abs(term))
     outputs = [
+        block.alias("block"),
         target.alias("target"),
         (target + momentum * (target - previous)).alias("value"),
         current.alias("previous"),
-        (step / F.max("slack")).alias("error"),
+        step.alias("step"),
     ]
+    members = F.map_from_entries(F.collect_list(F.struct("node", F.struct("value", "previous"))))
     for _ in range(times):
-        sources = state.select(F.col("node").alias("source"), "value", "previous")
-        state = lookup(links, sources, ["source"], "inner").groupBy("node").agg(*outputs)
+        blocks = state.repartition("block").groupBy("block").agg(members.alias("members"))
+        joined = lookup(links, blocks.hint("shuffle_hash"), ["block"], "inner")
+        terms = joined.withColumn("sent", F.try_element_at("members", "source"))
+        state = terms.groupBy("node").agg(*outputs)
     return state
