@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from formline.functions.columns import elements
 from formline.operators.frames import union_tables
 from formline.operators.keyed import lookup
+from formline.operators.membership import rows_among
 from formline.operators.ranking import number_rows
 from formline.operators.sequences import scan_in_order
 from formline.schemas import ENTRY_KEY, MATCH_COLUMNS
 from formline.sources.tables import write_dataset
+from formline.sources.workspace import materialize
 from formline.updates.entries import SCRAPE_ORDER, starting_entries
 
 _VALUES = tuple(name for name in MATCH_COLUMNS if name not in ENTRY_KEY)
@@ -25,8 +27,7 @@ def match_versions(matches: DataFrame, updates: DataFrame) -> DataFrame:
     that scrape to the next version's; the stored starting row has no `valid_from`.
     """
     values = F.array(*_VALUES).alias("values")
-    touched = updates.select(*ENTRY_KEY).distinct()
-    starts = starting_entries(lookup(matches, touched, ENTRY_KEY, "semi", nulls_equal=True))
+    starts = starting_entries(materialize(rows_among(matches, updates, ENTRY_KEY)))
     scrapes = union_tables(
         [
             starts.select(*ENTRY_KEY, values),
