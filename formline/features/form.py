@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formline.functions.dates import elapsed_days
@@ -12,6 +12,7 @@ from formline.functions.numbers import HEADROOM, clip
 from formline.matches.cleaning import GAME_ORDER, TEAM_GAME
 from formline.operators.frames import fill_fallback, union_tables
 from formline.operators.keyed import dedup_keep_last, guard_unique, lookup, nulls_last
+from formline.operators.repeats import may_be_crowded
 from formline.operators.sequences import scan_in_order
 from formline.schemas import of_opponent, rolling
 from formline.sources.workspace import materialize
@@ -87,13 +88,43 @@ def with_opponent(
     """Add the opponent's value of each column for the same game, and `has_opponent_row`.
 
     Of several opponent rows the last in `order` counts, so no row is ever added or lost.
-    `rows` feeds both sides of the join, so it is materialized. Rows without a game, such as all
-    the byes, go around the join rather than meet on one key.
+    `rows` is read repeatedly, so it is materialized. The two rows of an ordinary game meet in one
+    shuffle, and only games with more rows take a join. Rows without a game, such as all the byes,
+    go around both rather than meet on one key.
     """
     rows = materialize(rows)
-    needed = dict.fromkeys([*TEAM_GAME, *order, *columns])
     games = rows.where(F.isnotnull("game_key"))
-    sides = games.select(*needed)
+    is_crowded = may_be_crowded(games, ["game_key"], usual=2)
+    return union_tables(
+        [
+            _swap_sides(games.where(~is_crowded), columns, order),
+            _look_up_sides(games.where(is_crowded), columns, order),
+            rows.where(F.isnull("game_key")),
+        ]
+    )
+
+
+def _swap_sides(games: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`with_opponent` for games of one or two rows."""
+    ascending = [F.asc_nulls_last(name) for name in order]
+    game = Window.partitionBy("game_key").orderBy(*ascending)
+    side = F.struct(*dict.fromkeys(["team_key", *columns]))
+    # From the last in order. A team that is listed against itself may be its own opponent row.
+    sides = {"_next": F.lead(side).over(game), "_own": side, "_previous": F.lag(side).over(game)}
+    fits = [F.when(F.col(name)["team_key"] == F.col("opponent_key"), F.col(name)) for name in sides]
+    # Arranging the rows first keeps the copy in `side` out of the shuffle and the sort.
+    arranged = games.repartition("game_key").sortWithinPartitions("game_key", *ascending)
+    paired = arranged.withColumns(sides).withColumn("_mirror", F.coalesce(*fits))
+    return paired.select(
+        *games.columns,
+        F.when(F.isnotnull("_mirror"), True).alias("has_opponent_row"),
+        *[F.col("_mirror")[name].alias(of_opponent(name)) for name in columns],
+    )
+
+
+def _look_up_sides(games: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`with_opponent` for games of any number of rows, which may spread over many tasks."""
+    sides = games.select(*dict.fromkeys([*TEAM_GAME, *order, *columns]))
     last = guard_unique(dedup_keep_last(sides, TEAM_GAME, nulls_last(order)), TEAM_GAME)
     mirror = last.select(
         "game_key",
@@ -101,8 +132,7 @@ def with_opponent(
         F.lit(True).alias("has_opponent_row"),
         *[F.col(name).alias(of_opponent(name)) for name in columns],
     )
-    paired = lookup(games, mirror, ["game_key", "opponent_key"])
-    return union_tables([paired, rows.where(F.isnull("game_key"))])
+    return lookup(games, mirror, ["game_key", "opponent_key"])
 
 
 def with_league_fallback(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
