@@ -13,7 +13,7 @@ from formline.matches.cleaning import GAME_ORDER, TEAM_GAME
 from formline.operators.frames import fill_fallback, union_tables
 from formline.operators.keyed import dedup_keep_last, guard_unique, lookup, nulls_last
 from formline.operators.repeats import may_be_crowded
-from formline.operators.sequences import scan_in_order
+from formline.operators.sequences import fits_one_task, scan_in_order
 from formline.schemas import of_opponent, rolling
 from formline.sources.workspace import materialize
 
@@ -90,16 +90,19 @@ def with_opponent(
     Of several opponent rows the last in `order` counts, so no row is ever added or lost.
     `rows` is read repeatedly, so it is materialized. The two rows of an ordinary game meet in one
     shuffle, and only games with more rows take a join. Rows without a game, such as all the byes,
-    go around both rather than meet on one key.
+    go around both rather than meet on one key. A small table is joined whole, as a broadcast
+    costs less than telling its games apart.
     """
     rows = materialize(rows)
-    games = rows.where(F.isnotnull("game_key"))
+    games, others = rows.where(F.isnotnull("game_key")), rows.where(F.isnull("game_key"))
+    if fits_one_task(rows):
+        return union_tables([_look_up_sides(games, columns, order), others])
     is_crowded = may_be_crowded(games, ["game_key"], usual=2)
     return union_tables(
         [
             _swap_sides(games.where(~is_crowded), columns, order),
             _look_up_sides(games.where(is_crowded), columns, order),
-            rows.where(F.isnull("game_key")),
+            others,
         ]
     )
 

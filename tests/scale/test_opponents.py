@@ -6,12 +6,12 @@ from formline.features.form import with_opponent
 from tests.support.plans import shuffled_rows, without_broadcasts
 
 
-def test_the_rows_of_ordinary_games_are_shuffled_once_and_odd_games_still_pair(spark):
+def test_the_rows_of_ordinary_games_are_shuffled_once_and_odd_games_still_pair(splitting_spark):
     odd = {"thrice": "ABB", "twice": "AA", "alone": "A", "itself": "CC", None: "AB"}
     games = odd | {f"game {at}": "AB" for at in range(500)}
     sides = [(game, team) for game, teams in games.items() for team in teams]
     opponents = {"A": "B", "B": "A", "C": "C"}
-    rows = without_broadcasts(spark).createDataFrame(
+    rows = without_broadcasts(splitting_spark).createDataFrame(
         [(at, game, team, opponents[team]) for at, (game, team) in enumerate(sides)],
         "row_id bigint, game_key string, team_key string, opponent_key string",
     )
