@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from formline.sources.tables import write_screened
 
 
-def test_both_verdicts_are_written_side_by_side_and_the_session_is_left_as_it_was(spark, tmp_path):
+def test_both_verdicts_are_written_side_by_side_and_other_writes_keep_the_setting(spark, tmp_path):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
 
     def note_and_write(*arguments, **options):
@@ -20,4 +20,4 @@ def test_both_verdicts_are_written_side_by_side_and_the_session_is_left_as_it_wa
     with patch.object(DataFrameWriter, "parquet", note_and_write):
         written = write_screened(rows, "complaint", str(tmp_path), "rows")
     assert (written.accepted.count(), written.quarantined.count()) == (90, 10)
-    assert min(seen) > 2 and spark.conf.get(setting, None) is None
+    assert min(seen) > 2 and int(spark.conf.get(setting)) == seen[0]
