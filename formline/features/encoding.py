@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from formline.functions.games import kicks_off_by
 from formline.functions.numbers import HEADROOM
-from formline.operators.frames import summarise_each
+from formline.matches.cleaning import parse_matches
+from formline.matches.teams import canonical_key, translate
+from formline.operators.frames import distinct_values, summarise_each, union_tables
 from formline.operators.keyed import lookup
 from formline.operators.ranking import category_codes
 from formline.schemas import STATISTICS
 from formline.session import concurrently
+from formline.sources.workspace import materialize
 
 # Each coded predictor and the text column behind it.
 CATEGORIES = {"home_away_code": "home_away", "opp_code": "opponent_key"}
@@ -43,13 +46,44 @@ def league_mean_values(
 
 
 def code_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """For each coded predictor, the (value, code) rows of all values in the table."""
-    builds = [partial(category_codes, clean, column) for column in CATEGORIES.values()]
+    """For each coded predictor, the (value, code) rows of all values in the table.
+
+    They are stored, so that Spark knows their size before it decides how to join them.
+    """
+
+    def build(column: str) -> DataFrame:
+        return materialize(category_codes(clean, column))
+
+    builds = [partial(build, column) for column in CATEGORIES.values()]
     return dict(zip(CATEGORIES, concurrently(clean.sparkSession, builds), strict=True))
 
 
 def with_category_codes(rows: DataFrame, codes: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the coded predictors. Nulls and values that the code tables lack get `NO_CODE`."""
-    for predictor, column in CATEGORIES.items():
-        rows = lookup(rows, codes[predictor].toDF(column, predictor), [column])
-    return rows.fillna(NO_CODE, list(CATEGORIES))
+    """Add the predictor of each code table. Nulls and values that it lacks get `NO_CODE`."""
+    for predictor, table in codes.items():
+        column = CATEGORIES[predictor]
+        rows = lookup(rows, table.toDF(column, predictor), [column])
+    return rows.fillna(NO_CODE, list(codes))
+
+
+def encode_matches(matches: DataFrame, teams: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Parsed rows with `team_key`, `opponent_key` and the coded predictors, and the code tables.
+
+    Keys and codes are worked out once per distinct text. One join then gives a row both its
+    opponent's key and code, and the join for its team holds only the names that occur as teams.
+    """
+    parsed = parse_matches(matches)
+    texts = materialize(distinct_values(matches, ["team", "opponent", "home_away"]))
+    own, other = (
+        canonical_key(texts.select(column).dropna(), column, teams, f"{column}_key")
+        for column in ("team", "opponent")
+    )
+    own = own.where(F.col("team") != F.col("team_key"))
+    stores = [partial(materialize, keys) for keys in (own, other)]
+    named, opponents = concurrently(matches.sparkSession, stores)
+    codes = code_tables(union_tables([opponents, texts.select("home_away")]))
+    opponents = materialize(with_category_codes(opponents, {"opp_code": codes["opp_code"]}))
+
+    rows = translate(parsed, "team", named, "team_key")
+    rows = with_category_codes(rows, {"home_away_code": codes["home_away_code"]})
+    return lookup(rows, opponents, ["opponent"]).fillna(NO_CODE, "opp_code"), codes

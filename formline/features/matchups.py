@@ -9,11 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from formline.features.encoding import code_tables, league_mean_values, with_category_codes
+from formline.features.encoding import CATEGORIES, encode_matches, league_mean_values
 from formline.features.form import with_form_and_rest, with_league_fallback, with_opponent
 from formline.features.matrix import train_and_test
 from formline.functions.dates import day_of, wall_clock
-from formline.functions.games import kicks_off_by
+from formline.functions.games import game_key, kicks_off_by
 from formline.matches.cleaning import ROW_KEYS, calendar_features, clean_matches
 from formline.matches.teams import display_name
 from formline.operators.frames import require_columns
@@ -57,7 +57,7 @@ def matchup_features(matches: DataFrame, teams: DataFrame, cutoff: datetime) ->
     Raises a ValueError if an input lacks a column. The cutoff ends the period of the league means.
     """
     own, codes, (means,) = _own_features(matches, teams, [cutoff])
-    return with_league_fallback(_with_matchups(own, codes), means).select(*FEATURE_COLUMNS)
+    return with_league_fallback(_with_matchups(own), means).select(*FEATURE_COLUMNS)
 
 
 def build_features(matches: DataFrame, teams: DataFrame, cutoff: datetime) -> Features:
@@ -69,8 +69,8 @@ def build_features_at(
     matches: DataFrame, teams: DataFrame, cutoffs: Sequence[datetime]
 ) -> list[Features]:
     """`build_features` for several cutoffs, which share all work except their league means."""
-    own, codes, means_by_cutoff = _own_features(matches, teams, cutoffs)
-    stored = materialize(_with_matchups(own, codes))
+    own, codes, means_by_cutoff = _own_features(matches, teams, cutoffs, [*_AS_SCRAPED, "played"])
+    stored = materialize(_with_matchups(own))
     release(own)
     return [
         Features(with_league_fallback(stored, means), cutoff, means, codes)
@@ -79,18 +79,20 @@ def build_features_at(
 
 
 def _own_features(
-    matches: DataFrame, teams: DataFrame, cutoffs: Sequence[datetime]
+    matches: DataFrame, teams: DataFrame, cutoffs: Sequence[datetime], carried: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, DataFrame], list[dict[str, float]]]:
     """Stored rows with their own form and rest, the code tables, and each cutoff's league means."""
     require_columns(matches, ["row_id"], "the match table")
     compile_wide_rows(matches.sparkSession)
-    clean = clean_matches(matches, teams)
-    clean = materialize(clean.select(*_IDENTITY, *_AS_SCRAPED, "target", "played", *STATISTICS))
-    own, codes, *means = concurrently(
+    clean, codes = encode_matches(matches, teams)
+    # The game key repeats three other columns, so it is added only after the shuffle by team.
+    game = game_key("team_key", "opponent_key", "kickoff_at")
+    identity = [name for name in _IDENTITY if name != "game_key"]
+    clean = materialize(clean.select(*identity, *carried, *CATEGORIES, "target", *STATISTICS))
+    own, *means = concurrently(
         matches.sparkSession,
         [
-            lambda: materialize(with_form_and_rest(clean, STATISTICS)),
-            lambda: code_tables(clean),
+            lambda: materialize(with_form_and_rest(clean, STATISTICS).withColumn("game_key", game)),
             *[partial(league_mean_values, clean, cutoff) for cutoff in cutoffs],
         ],
     )
@@ -98,10 +100,9 @@ def _own_features(
     return own, codes, means
 
 
-def _with_matchups(own: DataFrame, codes: Mapping[str, DataFrame]) -> DataFrame:
+def _with_matchups(own: DataFrame) -> DataFrame:
     """All predictors, before the league fallback."""
-    paired = with_opponent(own, team_features(STATISTICS))
-    return calendar_features(with_category_codes(paired, codes))
+    return calendar_features(with_opponent(own, team_features(STATISTICS)))
 
 
 def both_teams_form(
