@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
+import time
+from contextlib import contextmanager
 from unittest.mock import Mock, patch
 
 import pytest
 
-from formline.models import vectors
+from formline.models import boosting, queries, vectors
+from formline.models.boosting import Boosting
 from formline.session import storage_memory
 
+STUMP = Boosting(trees=1, max_depth=1)
+
 
 def with_storage(size):
     return patch.object(vectors, "storage_memory", lambda _: size, create=True)
 
 
+@contextmanager
+def one_fit_at_a_time(fits):
+    """Leave no room for a second fit, and expect that many fits, of which none overlap."""
+    fit, running, counts = boosting.fit_regressor, [], []
+
+    def counted(train, target, settings):
+        running.append(target)
+        time.sleep(0.5)
+        model = fit(train, target, settings)
+        counts.append(len(running))
+        running.pop()
+        return model
+
+    with with_storage(1), patch.object(boosting, "fit_regressor", counted):
+        yield
+    assert counts == [1] * fits
+
+
 def test_only_as_many_fits_start_as_can_keep_their_rows_in_memory(spark):
     rows = spark.range(1000).selectExpr("id AS row_id", "id % 17 AS x", "sin(id) AS y")
 
@@ -32,3 +55,8 @@ def test_storage_is_that_of_the_processes_that_run_tasks(sizes, total):
     listed = [Mock(totalOnHeapStorageMemory=Mock(return_value=size)) for size in sizes]
     cluster._jsc.sc().statusTracker().getExecutorInfos.return_value = listed
     assert storage_memory(cluster) == total
+
+
+def test_the_variants_of_an_ablation_share_one_limit(spark, league_dir):
+    with one_fit_at_a_time(8):
+        queries.feature_group_ablation(spark, league_dir, STUMP)
