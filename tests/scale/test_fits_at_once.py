@@ -60,3 +60,8 @@ def test_storage_is_that_of_the_processes_that_run_tasks(sizes, total):
 def test_the_variants_of_an_ablation_share_one_limit(spark, league_dir):
     with one_fit_at_a_time(8):
         queries.feature_group_ablation(spark, league_dir, STUMP)
+
+
+def test_the_seasons_of_a_backtest_share_one_limit(spark, league_dir):
+    with one_fit_at_a_time(4):
+        queries.walk_forward_backtest(spark, league_dir, STUMP)
