@@ -65,3 +65,8 @@ def test_the_variants_of_an_ablation_share_one_limit(spark, league_dir):
 def test_the_seasons_of_a_backtest_share_one_limit(spark, league_dir):
     with one_fit_at_a_time(4):
         queries.walk_forward_backtest(spark, league_dir, STUMP)
+
+
+def test_the_two_models_behind_a_range_share_one_limit(spark, league_dir):
+    with one_fit_at_a_time(2):
+        queries.score_intervals(spark, league_dir, STUMP)
